@@ -305,3 +305,22 @@ def persona_census(spark, folder):
     b = _stored(spark, folder)
     return bh.persona_census(b.items, b.orders, b.refunds)
 
+
+
+# --- continuous loads ------------------------------------------------------------
+
+def stream_items_load(spark, folder):
+    """Stream the order-line table into items (available-now trigger) and return what was stored."""
+    from spendlens.functions.taxonomy import collect_rules
+    from spendlens.streaming import items_load
+
+    ss.prepare(spark)
+    run = work_dir(spark, scratch_name("items-stream"))
+    # A glob lets the file source take the table whether it is one file or a folder of parts.
+    source = tb.table_path(folder, tb.ORDER_HISTORY) + "*"
+    schema = tb.order_history(spark, folder).schema
+    rules = collect_rules(tb.category_rules(spark, folder))
+    query = items_load.start(spark, source, schema, rules, run + "/out", run + "/checkpoint",
+                             DEFAULT_ZONE, files_per_batch=1)
+    query.awaitTermination()
+    return items_load.stored_items(spark, run + "/out")
