@@ -1,0 +1,25 @@
+"""Cutting a plan's lineage through files that every executor can read."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the cluster's shared ``spark.checkpoint.dir``.
+
+    Later jobs read the checkpoint's files, so a lost executor costs no
+    recomputation. A local session without that setting gets a new private
+    folder; on a cluster the missing setting is an error.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="spendlens-checkpoints-")
+        context.setCheckpointDir(root)
+    return df.checkpoint()
