@@ -17,6 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.lineage import cut
+
 BINS = 12
 STEPS = 20
 TOLERANCE = 1e-4
@@ -68,27 +70,29 @@ def fit_rates(groups: DataFrame, targets: list[float], total: float | None = Non
     """``groups`` (``tokens``, ``p``) with a nonnegative ``rate`` each.
 
     ``total`` is how many tokens the mix shall have. By default it is the most that
-    repeats no domain. A step moves all rates along the gradient, scaled by the
-    curvature of the rates that aren't held at 0; then negative rates become 0.
+    repeats no domain, and no rate exceeds 1. Each step moves all rates along the
+    gradient, scaled by the curvature, and brings them back between their limits.
     """
     d = range(len(targets))
     share = np.array(targets, float) / sum(targets)
-    rated = groups.withColumn("rate", F.lit(1.0))
-    goal = None
+    moments = groups.agg(*[F.sum(F.col("tokens") * F.col("p")[i] * F.col("p")[j]).alias("g%d_%d" % (i, j))
+                           for i in d for j in d]).first()
+    curve = np.array([[moments["g%d_%d" % (i, j)] or 0.0 for j in d] for i in d])
+    rated, goal, before = groups.withColumn("rate", F.lit(1.0)), None, None
     for _ in range(STEPS):
-        now = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("p")[i]).alias("t%d" % i) for i in d], *[
-            F.sum(F.when(F.col("rate") > 0, F.col("tokens") * F.col("p")[i] * F.col("p")[j])).alias("g%d_%d" % (i, j))
-            for i in d for j in d]).first()
-        have = np.array([now["t%d" % i] or 0.0 for i in d])
+        now = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("p")[i]) for i in d]).first()
+        have = np.array([x or 0.0 for x in now])
         if goal is None:
             full = have[share > 0] / share[share > 0]
             goal = share * (float(full.min()) if total is None else total)
-        if np.abs(goal - have).max() <= TOLERANCE * max(goal.sum(), 1.0):
+        close = TOLERANCE * max(goal.sum(), 1.0)
+        if np.abs(goal - have).max() <= close or before is not None and np.abs(before - have).max() <= close / 10:
             break
-        curve = np.array([[now["g%d_%d" % (i, j)] or 0.0 for j in d] for i in d])
         move = np.linalg.lstsq(curve, goal - have, rcond=1e-9)[0]
         step = sum((F.col("p")[i] * float(move[i]) for i in d), F.lit(0.0))
-        rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") + step))
+        rate = F.greatest(F.lit(0.0), F.col("rate") + step)
+        rated = rated.withColumn("rate", F.least(F.lit(1.0), rate) if total is None else rate)
+        before = have
     return rated
 
 
@@ -105,10 +109,10 @@ def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: fl
     if not targets or min(targets.values()) < 0 or sum(targets.values()) <= 0:
         raise ValueError("targets must be nonnegative and not all zero")
     domains = list(targets)
-    profiles = profiled(docs.select(id_col, text_col), text_col).drop(text_col)
+    profiles = cut(profiled(docs.select(id_col, text_col), text_col).drop(text_col))
     labelled = profiles.join(labels.select(id_col, "domain"), id_col)
     p = posteriors(profiles, labelled, domains)
-    groups = profiles.groupBy(*FEATURES).agg(F.sum("tokens").alias("tokens")).withColumn("p", p)
+    groups = cut(profiles.groupBy(*FEATURES).agg(F.sum("tokens").alias("tokens")).withColumn("p", p))
     # At most BINS ** 3 rows, whatever the corpus size.
     rates = F.broadcast(fit_rates(groups, list(targets.values()), total).drop("tokens"))
     chance = F.pmod(F.xxhash64(id_col, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
