@@ -32,7 +32,10 @@ SPARE = 20
 #: Hashes in a block of a family, about 16 MB.
 BLOCK_HASHES = 2_000_000
 LEAF = 64
-SIGNATURE_BITS = 13
+#: Length of a signature by the mean set size, its limit, and how many words are compared at once.
+BITS_PER_HASH = 24
+MAX_SIGNATURE_BITS = 18
+SIGNATURE_WORDS = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS):
@@ -108,13 +111,9 @@ class Links:
     def __init__(self, n: int):
         self.root = np.arange(n)
 
-    def join(self, a: np.ndarray, b: np.ndarray) -> None:
-        while len(a):
-            apart = self.root[a] != self.root[b]
-            a, b = a[apart], b[apart]
-            if len(a):
-                x, y = self.root[a[0]], self.root[b[0]]
-                self.root[self.root == max(x, y)] = min(x, y)
+    def join(self, a: int, b: int) -> None:
+        x, y = self.root[a], self.root[b]
+        self.root[self.root == max(x, y)] = min(x, y)
 
     def one(self, a: slice, b: slice) -> bool:
         first = self.root[a.start]
@@ -124,18 +123,20 @@ class Links:
 class SignatureTree:
     """Binary tree over sets, each node with its combined bitmap and range of sizes."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        n = np.array([len(s) for s in sets])
-        bits = np.zeros((len(sets), 1 << SIGNATURE_BITS), bool)
-        for row, s in zip(bits, sets):
-            row[(s >> np.uint64(64 - SIGNATURE_BITS)).astype(np.int64)] = True
-        packed = np.packbits(bits, axis=1).view(np.uint64)
-        # Several hashes of a set may share a bit; so many at most are missing from a bit count.
-        hidden = n - bits.sum(1)
-        self.levels = [[(slice(a, min(a + LEAF, len(n))), np.bitwise_or.reduce(packed[a:a + LEAF]),
-                         n[a:a + LEAF].min(), n[a:a + LEAF].max(), hidden[a:a + LEAF].max())
-                        for a in range(0, len(n), LEAF)]]
+    def __init__(self, sets: list[np.ndarray], bits: int):
+        self.sets, self.n = sets, np.array([len(s) for s in sets])
+        self.signatures = np.zeros((len(sets), 1 << (bits - 6)), np.uint64)
+        marks = np.zeros(1 << bits, bool)
+        for row, s in zip(self.signatures, sets):
+            at = (s >> np.uint64(64 - bits)).astype(np.int64)
+            marks[at] = True
+            row[:] = np.packbits(marks).view(np.uint64)
+            marks[at] = False
+        # Several hashes of a set may share a bit; so many at most are missing from a count of bits.
+        self.hidden = self.n - np.bitwise_count(self.signatures).sum(1, dtype=np.int64)
+        self.levels = [[(slice(a, min(a + LEAF, len(sets))), np.bitwise_or.reduce(self.signatures[a:a + LEAF]),
+                         self.n[a:a + LEAF].min(), self.n[a:a + LEAF].max(), self.hidden[a:a + LEAF].max())
+                        for a in range(0, len(sets), LEAF)]]
         while len(self.levels[-1]) > 1:
             low = self.levels[-1]
             self.levels.append([self._merge(low[i:i + 2]) for i in range(0, len(low), 2)])
@@ -145,19 +146,36 @@ class SignatureTree:
         rows, bits, least, most, hidden = zip(*nodes)
         return slice(rows[0].start, rows[-1].stop), np.bitwise_or.reduce(bits), min(least), max(most), max(hidden)
 
-    def overlaps(self, a: slice, b: slice) -> np.ndarray:
-        """Exact overlap of every set of leaf ``a`` with every one of leaf ``b``."""
-        left, right = self.sets[a], self.sets[b]
-        shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
-        out = []
-        for side in (left, right):
-            flat, row = np.concatenate(side), np.repeat(np.arange(len(side)), [len(s) for s in side])
-            at = np.minimum(np.searchsorted(shared, flat), max(len(shared) - 1, 0))
-            real = shared[at] == flat if len(shared) else np.zeros(len(flat), bool)
-            rows = np.zeros((len(side), len(shared)), np.float32)
-            rows[row[real], at[real]] = 1
-            out.append(rows)
-        return out[0] @ out[1].T
+
+def _similar(overlap, sizes, percent: int):
+    """Whether sets with this overlap and sum of sizes are similar: 100 * shared >= percent * all."""
+    return overlap * (100 + percent) >= percent * sizes
+
+
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+
+
+def _join_leaves(left: SignatureTree, right: SignatureTree, a: slice, b: slice, links: Links, offset: int,
+                 percent: int) -> None:
+    """Connect the similar sets of two leaves; sets that are connected already aren't compared."""
+    x, y = np.arange(a.start, a.stop), np.arange(b.start, b.stop)
+    root_x, root_y = links.root[x], links.root[y + offset]
+    names, count = np.unique(np.concatenate([root_x, root_y]), return_counts=True)
+    main = names[count.argmax()]
+    for rows, others in ((x[root_x != main], y), (x[root_x == main], y[root_y != main])):
+        step = max(1, SIGNATURE_WORDS // max(1, len(others) * right.signatures.shape[1]))
+        for at in range(0, len(rows) if len(others) else 0, step):
+            part = rows[at:at + step]
+            most = np.bitwise_count(left.signatures[part][:, None] & right.signatures[others]).sum(2, dtype=np.int64)
+            most += np.minimum(left.hidden[part][:, None], right.hidden[others])
+            maybe = _similar(most, left.n[part][:, None] + right.n[others], percent)
+            maybe &= links.root[part][:, None] != links.root[others + offset]
+            p, q = np.nonzero(maybe)
+            for i, j in zip(part[p], others[q]):
+                if links.root[i] != links.root[j + offset] and _similar(
+                        _overlap(left.sets[i], right.sets[j]), left.n[i] + right.n[j], percent):
+                    links.join(i, j + offset)
 
 
 def join_trees(left: SignatureTree, right: SignatureTree, links: Links, offset: int, percent: int) -> None:
@@ -170,45 +188,31 @@ def join_trees(left: SignatureTree, right: SignatureTree, links: Links, offset:
         rows_a, bits_a, least_a, most_a, hidden_a = left.levels[i][a]
         rows_b, bits_b, least_b, most_b, hidden_b = right.levels[j][b]
         most = min(int(np.bitwise_count(bits_a & bits_b).sum()) + min(hidden_a, hidden_b), most_a, most_b)
-        if most * (100 + percent) < percent * (least_a + least_b) or most * 100 < percent * max(least_a, least_b):
-            continue
-        there = slice(rows_b.start + offset, rows_b.stop + offset)
-        if links.one(rows_a, there):
+        if not _similar(most, least_a + least_b, percent) or most * 100 < percent * max(least_a, least_b):
             continue
-        if i or j:
-            if i >= j:
-                todo += [(i - 1, x, j, b) for x in (2 * a, 2 * a + 1) if x < len(left.levels[i - 1])]
-            else:
-                todo += [(i, a, j - 1, x) for x in (2 * b, 2 * b + 1) if x < len(right.levels[j - 1])]
+        if links.one(rows_a, slice(rows_b.start + offset, rows_b.stop + offset)):
             continue
-        overlap = left.overlaps(rows_a, rows_b).astype(np.int64) if left is right else _across(left, right, rows_a, rows_b)
-        n_a = np.array([len(s) for s in left.sets[rows_a]])[:, None]
-        n_b = np.array([len(s) for s in right.sets[rows_b]])[None, :]
-        x, y = np.nonzero(100 * overlap >= percent * (n_a + n_b - overlap))
-        links.join(x + rows_a.start, y + there.start)
-
-
-def _across(left: SignatureTree, right: SignatureTree, a: slice, b: slice) -> np.ndarray:
-    both = SignatureTree.__new__(SignatureTree)
-    both.sets = left.sets[a] + right.sets[b]
-    cut_at = a.stop - a.start
-    return both.overlaps(slice(0, cut_at), slice(cut_at, len(both.sets))).astype(np.int64)
+        if not (i or j):
+            _join_leaves(left, right, rows_a, rows_b, links, offset, percent)
+        elif i >= j:
+            todo += [(i - 1, x, j, b) for x in (2 * a, 2 * a + 1) if x < len(left.levels[i - 1])]
+        else:
+            todo += [(i, a, j - 1, x) for x in (2 * b, 2 * b + 1) if x < len(right.levels[j - 1])]
 
 
 def connect(blocks: list[tuple[np.ndarray, list[np.ndarray]]], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Digests of one block's sets, or of two whose sets are joined, and the least digest each is connected to."""
+    mean = sum(len(s) for _, sets in blocks for s in sets) / sum(len(sets) for _, sets in blocks)
+    bits = min(MAX_SIGNATURE_BITS, max(6, int(np.ceil(np.log2(BITS_PER_HASH * mean)))))
     trees, names = [], []
     for digest, sets in blocks:
         # Sets with the same smallest hash are often alike, so nodes of neighbours stay selective.
         order = np.lexsort(([len(s) for s in sets], [s[0] for s in sets]))
-        trees.append(SignatureTree([sets[i] for i in order]))
+        trees.append(SignatureTree([sets[i] for i in order], bits))
         names.append(digest[order])
     digest = np.concatenate(names)
     links = Links(len(digest))
-    if len(trees) == 1:
-        join_trees(trees[0], trees[0], links, 0, percent)
-    else:
-        join_trees(trees[0], trees[1], links, len(names[0]), percent)
+    join_trees(trees[0], trees[-1], links, len(names[0]) if len(trees) > 1 else 0, percent)
     least = np.full(len(digest), np.iinfo(np.int64).max)
     np.minimum.at(least, links.root, digest)
     return digest, least[links.root]
