@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.training import smallest_hashes
+
 SAMPLE = 10_000
 SEPARATOR = "\x00"
 AFTER = "\U0010ffff"
@@ -40,8 +42,8 @@ def host_key(host: Column) -> Column:
 
 def _cuts(pages: DataFrame, parts: int) -> list[tuple[str, int]]:
     """Limits of the key ranges: quantiles of a sample of bounded size."""
-    sample = (pages.select("key", "salt").orderBy("salt", "key").limit(SAMPLE)
-              .select("key", F.hash("salt").alias("salt")).collect())
+    sample = smallest_hashes(pages.select("key", "salt"), "salt", SAMPLE).select(
+        "key", F.hash("salt").alias("salt")).collect()
     keys = sorted((r.key, r.salt) for r in sample)
     return sorted({keys[i * len(keys) // parts] for i in range(1, parts)}) if keys else []
 
