@@ -18,6 +18,9 @@ PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 MONEY = "decimal(18,2)"
 RAW_MONEY = "decimal(38,6)"
+FINE_MONEY = "decimal(38,18)"
+#: Amounts from here on don't fit ``MONEY``.
+MONEY_LIMIT = 10 ** 16
 
 
 def parse_decimal(text: Column, type_: str = RAW_MONEY) -> Column:
@@ -27,20 +30,21 @@ def parse_decimal(text: Column, type_: str = RAW_MONEY) -> Column:
 
 
 def raw_amount(text: Column) -> Column:
-    """Unrounded money at 6 dp; unreadable text gives 0."""
-    return F.coalesce(parse_decimal(text, RAW_MONEY), F.lit(0).cast(RAW_MONEY))
+    """Unrounded money at 6 dp; unreadable text and amounts beyond ``MONEY`` give 0."""
+    n = parse_decimal(text, RAW_MONEY)
+    return F.coalesce(F.when(F.abs(n) < F.lit(MONEY_LIMIT), n), F.lit(0).cast(RAW_MONEY))
 
 
 def money(text: Column) -> Column:
-    """Money at 2 dp, rounded half-even; unreadable text gives 0.00."""
-    return F.bround(raw_amount(text), 2).try_cast(MONEY)
+    """Money at 2 dp, rounded once and half-even; unreadable text and amounts beyond ``MONEY`` give 0.00."""
+    rounded = F.bround(parse_decimal(text, FINE_MONEY), 2).try_cast(MONEY)
+    return F.coalesce(rounded, F.lit(0).cast(MONEY))
 
 
 def quantity(text: Column) -> Column:
-    """Quantity: the number, 1 when zero or unreadable, then truncated toward zero."""
-    n = parse_decimal(text, RAW_MONEY)
-    defaulted = F.when(n.isNull() | (n == 0), F.lit(1).cast(RAW_MONEY)).otherwise(n)
-    return defaulted.try_cast("int")
+    """The number truncated toward zero; 1 when it is zero, unreadable or beyond INT."""
+    n = parse_decimal(text, "double")
+    return F.coalesce(F.when(n != 0, n).try_cast("int"), F.lit(1))
 
 
 def _units(c: Column, digits: int) -> Column:

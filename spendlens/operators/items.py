@@ -19,18 +19,22 @@ ITEM_COLUMNS = ("item_id", "account_id", "order_key", "ts", "date", "hour", "tot
 ORDER_COLUMNS = ("order_key", "account_id", "order_date")
 
 
-def order_keys(lines: DataFrame) -> DataFrame:
-    """Per accepted order: ``account_id, order_id, order_key, order_date, order_total``.
+def accepted_orders(lines: DataFrame) -> DataFrame:
+    """Per accepted order: ``account_id, order_id, first_row, order_date, order_total``.
 
     ``order_total`` is the unrounded sum of the order's accepted line totals,
     used to cap refunds. The aggregate is combined map-side, so an order with
     very many lines costs one row per partition in the shuffle.
     """
-    per_order = lines.groupBy("account_id", "order_id").agg(
+    return lines.groupBy("account_id", "order_id").agg(
         F.min("export_row").alias("first_row"),
         F.min("date").alias("order_date"),
         F.sum("raw_total").alias("order_total"))
-    return number_rows(per_order, "first_row", ["first_row"], "order_key", start=0).drop("first_row")
+
+
+def order_keys(lines: DataFrame) -> DataFrame:
+    """Accepted orders with their dense ``order_key``, by first appearance."""
+    return number_rows(accepted_orders(lines), ["first_row"], "order_key", start=0).drop("first_row")
 
 
 def pseudonymize_orders(keys: DataFrame) -> DataFrame:
@@ -50,5 +54,5 @@ def keyed_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 def build_items(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored ``items``: one row per accepted line, numbered by ``export_row``."""
-    numbered = number_rows(keyed_lines(lines, keys), "export_row", ["export_row"], "item_id", start=1)
+    numbered = number_rows(keyed_lines(lines, keys), ["export_row"], "item_id")
     return numbered.select(*ITEM_COLUMNS)

@@ -73,9 +73,8 @@ def accepted_lines(order_history: DataFrame, rules: DataFrame | list[Rule],
 
     A line is accepted when its status is exactly ``Closed`` and its order date
     is a valid ISO-8601 instant. Copies of a line (same ``export_row``) are
-    identical, so they are collapsed by ``distinct`` after the projection;
-    partial aggregation removes them before the shuffle. The raw order id is
-    kept for keying and is never stored.
+    identical, so one of each stays, and columns that a report doesn't use are
+    never read. The raw order id is kept for keying and is never stored.
     """
     ts = t.parse_instant(F.col("order_date"))
     rule_list = _rules(rules)
@@ -94,7 +93,7 @@ def accepted_lines(order_history: DataFrame, rules: DataFrame | list[Rule],
                    normalize_payment(F.col("payment_method_type")).alias("payment"),
                    m.money(F.col("shipping_charge")).alias("shipping_charge"))
                .filter(F.col("ts").isNotNull()))
-    return cleaned.distinct()
+    return cleaned.dropDuplicates(["export_row"])
 
 
 def cancelled_lines(order_history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -1,49 +1,33 @@
 """Gap-free row numbers in a global order without a single-partition window.
 
-Rows are cut into fixed-width ranges of a numeric ordinal. Each range is
-numbered by a window partitioned on the range, and a small table of running
-counts per range (one row per range, broadcast) turns those local numbers into
-global ones. The number of ranges is chosen from the row count so that each
-holds a bounded number of rows; the ordinal is assumed to be roughly uniform
-over its span (positions in an export, keys numbered by position).
+Rows are sorted into ranges whose limits Spark takes from the data, so the ranges are
+even whatever the values. The sorted rows are stored in the shared checkpoint folder.
+A row's number is the count of rows in earlier ranges plus its place in its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 2_000_000
-_BUCKET = "__range"
+from spendlens.session import cut
 
+#: ``monotonically_increasing_id`` holds the partition above this many bits, the place below them.
+PLACE_BITS = 33
 
-def number_rows(df: DataFrame, ordinal: str, order: list[Column | str], out: str,
-                start: int = 1, min_ranges: int | None = None) -> DataFrame:
+
+def number_rows(df: DataFrame, order: list[str], out: str, start: int = 1) -> DataFrame:
     """Add ``out`` = start, start+1, ... following ``order``.
 
-    ``ordinal`` is a numeric column and ``order`` must sort by it first, so
-    ranges of the ordinal are contiguous in the global order. Ties in ``order``
-    get distinct numbers in an unspecified order. The plan stays lazy: the
-    ordinal's extent and the row count are scalar subqueries.
+    Ties get distinct numbers in an unspecified order, fixed once the rows are stored.
     """
-    parts = min_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    lo = df.select(F.min(ordinal).cast("double")).scalar()
-    hi = df.select(F.max(ordinal).cast("double")).scalar()
-    n = df.select(F.count(F.lit(1))).scalar()
-    ranges = F.greatest(F.lit(parts), F.ceil(n / F.lit(ROWS_PER_RANGE))).cast("double")
-    position = (F.col(ordinal).cast("double") - lo) / (hi - lo + F.lit(1.0))
-    bucketed = df.withColumn(_BUCKET, F.floor(position * ranges).cast("bigint"))
-    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per range: a table bounded by the range count, numbered on its
-    # own and broadcast back.
-    offsets = counts.select(
-        _BUCKET,
-        F.coalesce(F.sum("__n").over(
-            Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__before"))
-    local = Window.partitionBy(_BUCKET).orderBy(*order)
-    return (bucketed
-            .join(F.broadcast(offsets), _BUCKET)
-            .withColumn(out, (F.col("__before") + F.row_number().over(local)
-                              + F.lit(start - 1)).cast("bigint"))
-            .drop(_BUCKET, "__before"))
+    rows = cut(df.repartitionByRange(*order).sortWithinPartitions(*order)
+               .withColumn("__at", F.monotonically_increasing_id()))
+    part = F.shiftright("__at", PLACE_BITS).alias("__part")
+    counts = rows.groupBy(part).agg(F.count("*").alias("__n"))
+    # One row per range.
+    before = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__before"))
+    place = F.col("__at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return (rows.withColumn("__part", part).join(before, "__part")
+            .withColumn(out, (F.col("__before") + place + start).cast("bigint"))
+            .drop("__part", "__at", "__before"))

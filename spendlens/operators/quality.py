@@ -64,9 +64,9 @@ def load_summary(items: DataFrame, refunds: DataFrame, orphans: DataFrame) -> Da
     zero = F.lit(None).cast("decimal(18,2)")
     parts = [
         items.select(F.lit(1).alias("kind"), F.col("order_key"), F.col("total").alias("money")),
-        refunds.select(F.lit(2).alias("kind"), F.lit(None).cast("bigint").alias("order_key"),
+        refunds.select(F.lit(2).alias("kind"), F.lit(None).alias("order_key"),
                        F.col("amount").alias("money")),
-        orphans.select(F.lit(3).alias("kind"), F.lit(None).cast("bigint").alias("order_key"),
+        orphans.select(F.lit(3).alias("kind"), F.lit(None).alias("order_key"),
                        zero.alias("money")),
     ]
     tagged = reduce(lambda a, b: a.unionByName(b), parts)

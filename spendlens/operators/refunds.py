@@ -77,11 +77,16 @@ def capped_rows(deduped: DataFrame, keys: DataFrame) -> DataFrame:
                  .withColumn("capped", F.col("raw_refunded")
                              > F.col("order_total") + F.lit(CAP_TOLERANCE).cast("decimal(4,2)")))
     a = m.raw_amount(F.col("refund_amount"))
-    scaled = m.ratio_half_away(a.cast("decimal(18,6)") * F.col("order_total").cast("decimal(18,6)"),
-                               F.col("raw_refunded"), 2, frac_digits=12)
+    # Exact below a billion; products of larger amounts exceed what a decimal product holds.
+    t, v = F.col("order_total"), F.col("raw_refunded")
+    small = F.greatest(F.abs(a), F.abs(t), F.abs(v)) < F.lit(10 ** 9)
+    exact = m.ratio_half_away(F.when(small, a).try_cast("decimal(18,6)") * F.when(small, t).try_cast("decimal(18,6)"),
+                              F.when(small, v), 2, frac_digits=12)
+    rough = F.round(F.try_divide(a.cast("double") * t.cast("double"), v.cast("double")), 2).try_cast(m.MONEY)
+    scaled = F.coalesce(exact, rough)
     amount = F.when(F.col("capped"), F.coalesce(scaled, F.lit(0))).otherwise(F.bround(a, 2))
     return (deduped.join(per_order, ORDER)
-            .withColumn("amount", amount.cast(m.MONEY)))
+            .withColumn("amount", amount.try_cast(m.MONEY)))
 
 
 def orphan_rows(deduped: DataFrame, keys: DataFrame) -> DataFrame:
@@ -116,8 +121,7 @@ def build_refunds(deduped: DataFrame, keys: DataFrame, zone: str = DEFAULT_ZONE)
     """Stored ``refunds``: capped, matched, defaulted and numbered 1..n."""
     filled = fill_refund_defaults(capped_rows(deduped, keys), zone)
     stored = filled.select("account_id", "order_key", "amount", "reason", "refund_date")
-    numbered = number_rows(stored, "order_key",
-                           ["order_key", "refund_date", "amount", "reason"], "refund_id")
+    numbered = number_rows(stored, ["order_key", "refund_date", "amount", "reason"], "refund_id")
     return numbered.select(*REFUND_COLUMNS)
 
 

@@ -1,18 +1,19 @@
-"""Lazy construction of the cleaned tables from the raw exports.
+"""Construction of the cleaned tables from the raw exports.
 
-:func:`build` wires the cleaning, keying and refund steps together once; every
-report and range metric then reads the same lazy ``orders``, ``items`` and
-``refunds`` plans, and Spark reuses identical exchanges within one query.
+:func:`build` wires the cleaning, keying and refund steps together once. Reports read
+:meth:`Built.facts`, a lazy view in which orders are known by their raw id, so Spark
+reads only the columns a report needs and numbers nothing. Row and order numbers are
+made only for :attr:`Built.items`, :attr:`Built.orders` and :attr:`Built.refunds`.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import uuid
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens import DEFAULT_ZONE
 from spendlens.functions.taxonomy import Rule, collect_rules
@@ -31,33 +32,49 @@ class Built:
     refund_details: DataFrame
     rules: list[Rule]
     lines: DataFrame
-    keys: DataFrame
     deduped: DataFrame
 
-    @property
+    @cached_property
+    def keys(self) -> DataFrame:
+        return it.order_keys(self.lines)
+
+    @cached_property
     def orders(self) -> DataFrame:
         return it.build_orders(self.keys)
 
-    @property
+    @cached_property
     def items(self) -> DataFrame:
         return it.build_items(self.lines, self.keys)
 
-    @property
+    @cached_property
     def refunds(self) -> DataFrame:
         return rf.build_refunds(self.deduped, self.keys, self.zone)
 
-    @property
+    @cached_property
     def orphans(self) -> DataFrame:
-        return rf.orphan_rows(self.deduped, self.keys)
+        return rf.orphan_rows(self.deduped, it.accepted_orders(self.lines))
+
+    def tables(self) -> "Tables":
+        """The stored form, with gap-free order, item and refund numbers."""
+        return Tables(self.orders, self.items, self.refunds)
+
+    def facts(self) -> "Tables":
+        """The same rows without numbers: ``order_key`` is the raw order, ``item_id`` the export row."""
+        key = F.struct("account_id", "order_id").alias("order_key")
+        orders = it.accepted_orders(self.lines).select("*", key)
+        items = self.lines.select(F.col("export_row").alias("item_id"), key, *[
+            c for c in it.ITEM_COLUMNS if c not in ("item_id", "order_key")])
+        refunds = rf.fill_refund_defaults(rf.capped_rows(self.deduped, orders), self.zone).select(
+            "account_id", "order_key", "amount", "reason", "refund_date")
+        return Tables(orders.select(*it.ORDER_COLUMNS), items, refunds)
 
 
 def build(order_history: DataFrame, refund_details: DataFrame, rules: DataFrame | list[Rule],
           zone: str = DEFAULT_ZONE) -> Built:
     rule_list = rules if isinstance(rules, list) else collect_rules(rules)
     lines = ln.accepted_lines(order_history, rule_list, zone)
-    keys = it.order_keys(lines)
     deduped = rf.dedupe_refund_batches(refund_details)
-    return Built(zone, order_history, refund_details, rule_list, lines, keys, deduped)
+    return Built(zone, order_history, refund_details, rule_list, lines, deduped)
 
 
 def from_folder(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> Built:
@@ -67,35 +84,11 @@ def from_folder(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> B
 
 
 @dataclass
-class Stored:
-    """``orders``, ``items`` and ``refunds`` read back from written Parquet."""
-
+class Tables:
     orders: DataFrame
     items: DataFrame
     refunds: DataFrame
 
 
-def materialize(built: Built, folder: str) -> Stored:
-    """Write the three tables under ``folder`` and read them back.
-
-    This cuts the lineage: later jobs read compact Parquet instead of repeating
-    the cleaning, keying and numbering, and a lost executor only recomputes
-    from the written files. The cleaned lines and order keys are cached while
-    the three tables are written, so the raw exports are scanned once.
-    """
-    spark = built.lines.sparkSession
-    lines = built.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    keys = built.keys.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = Built(built.zone, built.order_history, built.refund_details, built.rules,
-                   lines, keys, built.deduped)
-    try:
-        for name in ("orders", "items", "refunds"):
-            getattr(cached, name).write.mode("overwrite").parquet("%s/%s" % (folder, name))
-    finally:
-        lines.unpersist()
-        keys.unpersist()
-    return Stored(*(spark.read.parquet("%s/%s" % (folder, n)) for n in ("orders", "items", "refunds")))
-
-
 def scratch_name(prefix: str) -> str:
     return "%s-%s" % (prefix, uuid.uuid4().hex)

@@ -8,9 +8,6 @@ collected except the small category rule table.
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import DEFAULT_ZONE
@@ -24,8 +21,8 @@ from spendlens.operators import reports as rp
 from spendlens.operators.quality import check_constraints as _check_constraints
 from spendlens.operators.quality import load_summary as _load_summary
 from spendlens.plans import load as ld
-from spendlens.plans.build import Built, Stored, from_folder, materialize, scratch_name
-from spendlens.plans.dashboard import dashboard_rows
+from spendlens.plans.build import Built, Tables, from_folder, scratch_name
+from spendlens.plans.dashboard import run_dashboard, written_rows
 from spendlens.sources import extract as ex
 from spendlens.sources import tables as tb
 
@@ -45,28 +42,25 @@ def _raw_refunds(spark: SparkSession, folder: str) -> DataFrame:
     return tb.refund_details(spark, folder)
 
 
-def _stored(spark: SparkSession, folder: str) -> Stored:
-    """Build the tables and write them to a fresh scratch folder of this run."""
-    return materialize(_built(spark, folder), work_dir(spark, scratch_name("tables")))
+def _stored(spark: SparkSession, folder: str) -> Tables:
+    """The numbered tables, for jobs that return order, item or refund numbers."""
+    return _built(spark, folder).tables()
 
 
-def _facts(spark: SparkSession, folder: str) -> bh.RangeFacts:
-    s = _stored(spark, folder)
+def _plain(spark: SparkSession, folder: str) -> Tables:
+    """The cleaned rows without numbers, for all other reports."""
+    return _built(spark, folder).facts()
+
+
+def _facts(spark: SparkSession, folder: str, tables: Tables | None = None) -> bh.RangeFacts:
+    s = tables or _plain(spark, folder)
     cancelled = ln.cancelled_lines(tb.order_history(spark, folder), DEFAULT_ZONE)
     return bh.RangeFacts(s.items, s.orders, s.refunds, tb.range_requests(spark, folder), cancelled)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's ``spark.checkpoint.dir``.
-
-    Local sessions without that setting get a new private temporary folder.
-    """
-    root = ss.checkpoint_dir(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for %s" % name)
-        root = tempfile.mkdtemp(prefix="spendlens-")
-    return os.path.join(root, name) if "://" not in root else root.rstrip("/") + "/" + name
+    """A folder of this name in the cluster's shared ``spark.checkpoint.dir``."""
+    return ss.shared_folder(spark).rstrip("/") + "/" + name
 
 
 # --- cleaning of order lines ---------------------------------------------------
@@ -143,7 +137,7 @@ def refund_overstatement(spark, folder):
 
 def load_summary(spark, folder):
     b = _built(spark, folder)
-    s = materialize(b, work_dir(spark, scratch_name("tables")))
+    s = b.facts()
     return _load_summary(s.items, s.refunds, b.orphans)
 
 
@@ -167,7 +161,7 @@ def order_totals(spark, folder):
 
 
 def monthly_spend(spark, folder):
-    return rp.monthly_spend(_stored(spark, folder).items)
+    return rp.monthly_spend(_plain(spark, folder).items)
 
 
 def allocate_refunds(spark, folder):
@@ -176,54 +170,54 @@ def allocate_refunds(spark, folder):
 
 
 def totals(spark, folder):
-    b = _stored(spark, folder)
+    b = _plain(spark, folder)
     return rp.totals(b.items, b.refunds)
 
 
 def yearly_spend_vs_refund(spark, folder):
-    b = _stored(spark, folder)
+    b = _plain(spark, folder)
     return rp.yearly_spend_vs_refund(rp.order_totals(b.items, b.orders, b.refunds))
 
 
 def category_spend(spark, folder):
-    return rp.category_spend(_stored(spark, folder).items)
+    return rp.category_spend(_plain(spark, folder).items)
 
 
 def day_of_week(spark, folder):
-    return rp.day_of_week(_stored(spark, folder).items)
+    return rp.day_of_week(_plain(spark, folder).items)
 
 
 def hourly_items(spark, folder):
-    return rp.hourly_items(_stored(spark, folder).items)
+    return rp.hourly_items(_plain(spark, folder).items)
 
 
 def late_night_share(spark, folder):
-    return rp.late_night_share(_stored(spark, folder).items)
+    return rp.late_night_share(_plain(spark, folder).items)
 
 
 def refund_reasons(spark, folder):
-    return rp.refund_reasons(_stored(spark, folder).refunds)
+    return rp.refund_reasons(_plain(spark, folder).refunds)
 
 
 def payment_mix(spark, folder):
-    return rp.payment_mix(_stored(spark, folder).items)
+    return rp.payment_mix(_plain(spark, folder).items)
 
 
 def price_bands(spark, folder):
-    return rp.price_bands(_stored(spark, folder).items)
+    return rp.price_bands(_plain(spark, folder).items)
 
 
 def top_spend_days(spark, folder):
-    return rp.top_spend_days(_stored(spark, folder).items)
+    return rp.top_spend_days(_plain(spark, folder).items)
 
 
 def refund_rate_by_category(spark, folder):
-    b = _stored(spark, folder)
+    b = _plain(spark, folder)
     return rp.refund_rate_by_category(b.items, b.refunds)
 
 
 def run_named_report(spark, folder):
-    b = _stored(spark, folder)
+    b = _plain(spark, folder)
     return rp.reports_as_rows(rp.run_report(b.items, b.orders, b.refunds))
 
 
@@ -234,17 +228,20 @@ def dictionary_codes(spark, folder):
 
 
 def export_dashboard_extract(spark, folder):
-    return ex.coded_items(_stored(spark, folder).items)
+    """Write every shopper's extract to a new shared folder and return the coded items."""
+    s = _stored(spark, folder)
+    ex.write_extract(s.items, s.refunds, work_dir(spark, scratch_name("extract")))
+    return ex.coded_items(s.items)
 
 
 # --- date ranges --------------------------------------------------------------
 
 def date_bounds(spark, folder):
-    return rg.date_bounds(_stored(spark, folder).items)
+    return rg.date_bounds(_plain(spark, folder).items)
 
 
 def date_presets(spark, folder):
-    items = _stored(spark, folder).items
+    items = _plain(spark, folder).items
     return rg.date_presets(rg.date_bounds(items), items)
 
 
@@ -253,12 +250,12 @@ def resolve_ranges(spark, folder):
 
 
 def items_in_range(spark, folder):
-    f = _facts(spark, folder)
+    f = _facts(spark, folder, _stored(spark, folder))
     return rg.items_in_range(f.days, f.items)
 
 
 def refunds_in_range(spark, folder):
-    f = _facts(spark, folder)
+    f = _facts(spark, folder, _stored(spark, folder))
     return rg.refunds_in_range(f.days, f.refunds, f.orders)
 
 
@@ -297,12 +294,14 @@ behavior_insights = _metric("behavior_insights")
 
 
 def range_dashboard(spark, folder):
-    """Every range metric of every request as ``metric, request_id, row`` (row as JSON)."""
-    return dashboard_rows(_facts(spark, folder))
+    """Write every metric of every request to a new shared folder; returns them as
+    ``metric, request_id, row`` (row as JSON)."""
+    path = work_dir(spark, scratch_name("dashboard"))
+    return written_rows(spark, path, run_dashboard(_facts(spark, folder, _stored(spark, folder)), path))
 
 
 def persona_census(spark, folder):
-    b = _stored(spark, folder)
+    b = _plain(spark, folder)
     return bh.persona_census(b.items, b.orders, b.refunds)
 
 
@@ -317,7 +316,7 @@ def stream_items_load(spark, folder):
     ss.prepare(spark)
     run = work_dir(spark, scratch_name("items-stream"))
     # A glob lets the file source take the table whether it is one file or a folder of parts.
-    source = tb.table_path(folder, tb.ORDER_HISTORY) + "*"
+    source = tb.table_path(spark, folder, tb.ORDER_HISTORY) + "*"
     schema = tb.order_history(spark, folder).schema
     rules = collect_rules(tb.category_rules(spark, folder))
     query = items_load.start(spark, source, schema, rules, run + "/out", run + "/checkpoint",

@@ -1,15 +1,13 @@
 """The whole load: raw exports to a checked, committed warehouse and its summary row.
 
-Steps: check the required export columns, build the tables lazily, keep the
-cleaned lines and order keys cached while the three tables are written into an
-uncommitted version folder, run the constraint checks on what was written,
-and commit only when every rule has zero violations. The summary row is stored
-beside the tables and returned.
+Steps: check the required export columns, build the numbered tables, run the
+constraint checks, and only when every rule has zero violations write them into a new
+version folder and commit it. The summary row is stored beside the tables and returned.
+A load that stops before the commit leaves the previous version in place.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from spendlens import DEFAULT_ZONE
 from spendlens.functions.taxonomy import Rule
 from spendlens.operators.quality import check_constraints, load_summary
 from spendlens.plans.build import build
-from spendlens.sources import fs
 from spendlens.sources import warehouse as wh
+from spendlens.sources.tables import ORDER_COLUMNS, REFUND_COLUMNS, with_columns
 
 REQUIRED_ORDER_COLUMNS = ("order_id",)
 REQUIRED_REFUND_COLUMNS = ("order_id", "refund_date", "creation_date", "refund_amount")
@@ -40,25 +38,16 @@ def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
     """Load and commit a new warehouse version under ``root``; returns the summary row."""
     require_columns(order_history, REQUIRED_ORDER_COLUMNS, "order")
     require_columns(refund_details, REQUIRED_REFUND_COLUMNS, "refund")
-    built = build(order_history, refund_details, rules, zone)
-    built.lines = built.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    built.keys = built.keys.persist(StorageLevel.MEMORY_AND_DISK)
-    version = wh.new_version()
-    try:
-        path = wh.stage_tables({"orders": built.orders, "items": built.items,
-                                "refunds": built.refunds}, root, version)
-        staged = {n: spark.read.parquet("%s/%s" % (path, n)) for n in wh.TABLES}
-        staged["items"] = staged["items"].drop("year")
-        bad = (check_constraints(staged["orders"], staged["items"], staged["refunds"])
-               .filter(F.col("violations") > 0).collect())
-        if bad:
-            fs.remove_own(spark, path)
-            raise ConstraintViolation(
-                "not committed; violations: %s" % ", ".join("%s=%d" % (r.rule, r.violations) for r in bad))
-        summary = load_summary(staged["items"], staged["refunds"], built.orphans)
-        summary.coalesce(1).write.mode("overwrite").parquet("%s/load_summary" % path)
-        wh.commit(spark, path)
-    finally:
-        built.lines.unpersist()
-        built.keys.unpersist()
+    built = build(with_columns(order_history, ORDER_COLUMNS), with_columns(refund_details, REFUND_COLUMNS), rules, zone)
+    tables = built.tables()
+    bad = (check_constraints(tables.orders, tables.items, tables.refunds)
+           .filter(F.col("violations") > 0).collect())
+    if bad:
+        raise ConstraintViolation("nothing written; violations: %s" % ", ".join(
+            "%s=%d" % (r.rule, r.violations) for r in bad))
+    path = wh.stage_tables({"orders": tables.orders, "items": tables.items, "refunds": tables.refunds}, root,
+                           wh.new_version(spark, root))
+    summary = load_summary(tables.items, tables.refunds, built.orphans)
+    summary.coalesce(1).write.mode("overwrite").parquet("%s/load_summary" % path)
+    wh.commit(spark, path)
     return spark.read.parquet("%s/load_summary" % path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendlens.sources import fs
 
 ORDER_HISTORY = "order_history"
 REFUND_DETAILS = "refund_details"
@@ -22,16 +23,19 @@ REFUND_COLUMNS = (
 )
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """``folder/name.parquet`` if it exists, else ``folder/name``."""
-    candidate = os.path.join(folder, name + ".parquet")
-    if "://" in folder or os.path.exists(candidate):
-        return candidate
-    return os.path.join(folder, name)
+    plain = "%s/%s" % (folder.rstrip("/"), name)
+    return plain + ".parquet" if fs.exists(spark, plain + ".parquet") else plain
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
+
+
+def with_columns(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """``df`` with each absent one of ``names`` as a null text column."""
+    return df.withColumns({n: F.lit(None).cast("string") for n in names if n not in df.columns})
 
 
 def order_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,6 @@ partitioned by year for date-pruned reads.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,10 @@ TABLES = ("orders", "items", "refunds")
 MARKER = "_COMMITTED"
 
 
-def new_version() -> str:
-    return "v=%s-%s" % (time.strftime("%Y%m%dT%H%M%S", time.gmtime()), uuid.uuid4().hex[:8])
+def new_version(spark: SparkSession, root: str) -> str:
+    """A version name that sorts after all present ones, whatever the clock says."""
+    present = [int(n[2:].split("-")[0]) for n in fs.list_dirs(spark, root) if n.startswith("v=")]
+    return "v=%010d-%s" % (max(present, default=0) + 1, uuid.uuid4().hex[:8])
 
 
 def stage_tables(tables: dict[str, DataFrame], root: str, version: str) -> str:
@@ -34,7 +35,8 @@ def stage_tables(tables: dict[str, DataFrame], root: str, version: str) -> str:
         writer = df.write.mode("overwrite")
         if name == "items":
             df = df.withColumn("year", F.year("date"))
-            writer = df.repartition("year").write.mode("overwrite").partitionBy("year")
+            # Ranges split a large year over many tasks, and keep a file's dates together.
+            writer = df.repartitionByRange("date", "item_id").write.mode("overwrite").partitionBy("year")
         writer.parquet("%s/%s" % (base, name))
     return base
 
@@ -67,6 +69,6 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def write_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
     """Full refresh without checks: stage and commit. Returns the version path."""
-    path = stage_tables(tables, root, new_version())
+    path = stage_tables(tables, root, new_version(spark, root))
     commit(spark, path)
     return path

@@ -35,9 +35,11 @@ BATCH = "batch_id"
 
 
 def _prior(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not fs.exists(spark, path) or not fs.list_dirs(spark, path):
+    """What earlier batches stored. They are complete; this batch's own folder may be a torn one."""
+    earlier = [d for d in fs.list_dirs(spark, path) if d.startswith(BATCH + "=") and int(d.split("=")[1]) < batch_id]
+    if not earlier:
         return None
-    return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
+    return spark.read.option("basePath", path).parquet(*["%s/%s" % (path, d) for d in earlier])
 
 
 def _next_value(prior_marks: DataFrame | None, column: str, first: int) -> int:
@@ -59,7 +61,10 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: list[Rule],
     prior_marks = _prior(spark, marks_path, batch_id)
 
     if prior_items is not None:
-        seen = prior_items.select("export_row").join(lines.select("export_row").distinct(), "export_row")
+        # Only stored files whose rows may overlap the batch are read.
+        low, high = lines.agg(F.min("export_row"), F.max("export_row")).first()
+        near = prior_items.where(F.col("export_row").between(low, high))
+        seen = near.select("export_row").join(lines.select("export_row").distinct(), "export_row")
         lines = lines.join(seen, "export_row", "left_anti")
     lines = lines.persist()
 
@@ -70,7 +75,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: list[Rule],
             orders.select("account_id", "order_id"), ["account_id", "order_id"])
         orders = orders.join(known.select("account_id", "order_id"), ["account_id", "order_id"], "left_anti")
     key_start = _next_value(prior_marks, "max_order_key", 0)
-    new_keys = number_rows(orders, "first_row", ["first_row"], "order_key", start=key_start) \
+    new_keys = number_rows(orders, ["first_row"], "order_key", start=key_start) \
         .select("account_id", "order_id", "order_key")
     new_keys.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
         "%s/%s=%d" % (keys_path, BATCH, batch_id))
@@ -79,7 +84,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: list[Rule],
     all_keys = stored_new if known is None else stored_new.unionByName(known, allowMissingColumns=True)
     keyed = it.keyed_lines(lines, all_keys.select("account_id", "order_id", "order_key"))
     item_start = _next_value(prior_marks, "max_item_id", 1)
-    numbered = number_rows(keyed, "export_row", ["export_row"], "item_id", start=item_start)
+    numbered = number_rows(keyed, ["export_row"], "item_id", start=item_start)
     numbered.select("export_row", *it.ITEM_COLUMNS).write.mode("overwrite").parquet(
         "%s/%s=%d" % (items_path, BATCH, batch_id))
 

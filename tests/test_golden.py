@@ -13,7 +13,7 @@ from spendlens.functions.taxonomy import collect_rules
 from spendlens.operators import behavior as bh
 from spendlens.operators import reports as rp
 from spendlens.operators.quality import check_constraints, load_summary
-from spendlens.plans.build import build, materialize
+from spendlens.plans.build import build
 from spendlens.sources import tables
 
 D = dt.date
@@ -27,8 +27,7 @@ def built(spark):
 
 @pytest.fixture(scope="module")
 def stored(built):
-    """The cleaned tables written once and read back, as the jobs do before reporting."""
-    return materialize(built, tempfile.mkdtemp(prefix="spendlens-golden-"))
+    return built.tables()
 
 
 @pytest.fixture(scope="module")

@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from compare import spark_rows
 from conftest import data_dir
 from spendlens.functions.taxonomy import collect_rules
@@ -49,3 +52,25 @@ def test_stream_equals_batch_build_across_restart(spark):
     batch_groups = build(raw, tables.refund_details(spark, base), rules).lines.select(
         "export_row", "account_id", "order_id")
     assert spark_rows(stream_groups) == spark_rows(batch_groups)
+
+
+@pytest.mark.parametrize("table", ["keys", "items", "marks"])
+def test_restart_after_a_stop_while_the_first_batch_writes(spark, table, monkeypatch):
+    base = os.path.join(data_dir(), "odd")
+    raw = tables.order_history(spark, base).limit(200)
+    rules = collect_rules(tables.category_rules(spark, base))
+    run = tempfile.mkdtemp(prefix="spendlens-stream-")
+    _write(raw, run + "/src", "part1")
+    torn = "%s/out/%s/batch_id=0/_temporary" % (run, table)
+
+    def stop(*args):
+        os.makedirs(torn)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(items_load, "load_batch", stop)
+    with pytest.raises(StreamingQueryException):
+        items_load.start(spark, run + "/src/*", raw.schema, rules, run + "/out", run + "/ckpt").awaitTermination()
+    monkeypatch.undo()
+    items_load.start(spark, run + "/src/*", raw.schema, rules, run + "/out", run + "/ckpt").awaitTermination()
+    want = build(spark.read.parquet(run + "/src/part1"), tables.refund_details(spark, base), rules).items
+    assert spark_rows(items_load.stored_items(spark, run + "/out").drop(*OPEN)) == spark_rows(want.drop(*OPEN))
