@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import decontaminate, language, mixing, ngram_join, sharding
-from spendlens.llm.lineage import shared_folder
 from spendlens.llm.queries import QUALITY_TARGETS, quality_domains
+from spendlens.session import shared_folder
 from spendlens.sources.tables import read_table
 
 SHARDS = 8
