@@ -35,10 +35,14 @@ def raw_amount(text: Column) -> Column:
     return F.coalesce(F.when(F.abs(n) < F.lit(MONEY_LIMIT), n), F.lit(0).cast(RAW_MONEY))
 
 
+def readable_money(text: Column) -> Column:
+    """Money at 2 dp, rounded once and half-even; unreadable text and amounts beyond ``MONEY`` give null."""
+    return F.bround(parse_decimal(text, FINE_MONEY), 2).try_cast(MONEY)
+
+
 def money(text: Column) -> Column:
-    """Money at 2 dp, rounded once and half-even; unreadable text and amounts beyond ``MONEY`` give 0.00."""
-    rounded = F.bround(parse_decimal(text, FINE_MONEY), 2).try_cast(MONEY)
-    return F.coalesce(rounded, F.lit(0).cast(MONEY))
+    """:func:`readable_money`, with 0.00 for null."""
+    return F.coalesce(readable_money(text), F.lit(0).cast(MONEY))
 
 
 def quantity(text: Column) -> Column:

@@ -55,23 +55,23 @@ def check_constraints(orders: DataFrame, items: DataFrame, refunds: DataFrame) -
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def load_summary(items: DataFrame, refunds: DataFrame, orphans: DataFrame) -> DataFrame:
-    """One row: items, distinct orders, gross, stored refunds, refunded money, skipped orphans.
+def load_summary(items: DataFrame, refunds: DataFrame, orphans: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Items, distinct orders, gross, stored refunds, refunded money, skipped orphans.
 
-    The three inputs are tagged and unioned into a single global aggregate, so
-    the row always exists and empty inputs give zeros.
+    One row, or one per value of ``by``. The three inputs are tagged and unioned into a
+    single aggregate, so without ``by`` the row always exists and empty inputs give zeros.
     """
     zero = F.lit(None).cast("decimal(18,2)")
     parts = [
-        items.select(F.lit(1).alias("kind"), F.col("order_key"), F.col("total").alias("money")),
-        refunds.select(F.lit(2).alias("kind"), F.lit(None).alias("order_key"),
+        items.select(*by, F.lit(1).alias("kind"), F.col("order_key"), F.col("total").alias("money")),
+        refunds.select(*by, F.lit(2).alias("kind"), F.lit(None).alias("order_key"),
                        F.col("amount").alias("money")),
-        orphans.select(F.lit(3).alias("kind"), F.lit(None).alias("order_key"),
+        orphans.select(*by, F.lit(3).alias("kind"), F.lit(None).alias("order_key"),
                        zero.alias("money")),
     ]
     tagged = reduce(lambda a, b: a.unionByName(b), parts)
     k = F.col("kind")
-    return tagged.agg(
+    return tagged.groupBy(*by).agg(
         F.count_if(k == 1).alias("items"),
         F.countDistinct(F.when(k == 1, F.col("order_key"))).alias("orders"),
         F.coalesce(F.sum(F.when(k == 1, F.col("money"))), F.lit(0)).cast("decimal(18,2)").alias("gross"),

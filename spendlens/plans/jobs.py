@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import DEFAULT_ZONE
 from spendlens import session as ss
+from spendlens.operators import audits as au
 from spendlens.operators import behavior as bh
 from spendlens.operators import items as it
 from spendlens.operators import lines as ln
@@ -153,6 +154,12 @@ def load_purchase_warehouse(spark, folder):
         tb.category_rules(spark, folder), work_dir(spark, "warehouse"), DEFAULT_ZONE)
 
 
+def load_csv_exports(spark, folder):
+    ss.prepare(spark)
+    return ld.load_csv_exports(spark, tb.read_table(spark, folder, tb.EXPORT_FILES), tb.category_rules(spark, folder),
+                               work_dir(spark, "csv-warehouse"), DEFAULT_ZONE)
+
+
 # --- all-time reports ---------------------------------------------------------
 
 def order_totals(spark, folder):
@@ -221,6 +228,25 @@ def run_named_report(spark, folder):
     return rp.reports_as_rows(rp.run_report(b.items, b.orders, b.refunds))
 
 
+# --- audits across shoppers -----------------------------------------------------
+
+def compare_shoppers(spark, folder):
+    b = _plain(spark, folder)
+    return au.compare_shoppers(b.items, b.refunds)
+
+
+def refund_maturity(spark, folder):
+    b = _plain(spark, folder)
+    return au.refund_maturity(b.items, b.orders, b.refunds)
+
+
+def audit_export_quality(spark, folder):
+    """Write the lines that the load drops or counts as zero to a new quarantine folder; returns their summary."""
+    path = work_dir(spark, scratch_name("quarantine"))
+    au.lines_with_issues(_raw_orders(spark, folder)).write.parquet(path)
+    return au.issue_summary(spark.read.parquet(path))
+
+
 # --- extract ------------------------------------------------------------------
 
 def dictionary_codes(spark, folder):

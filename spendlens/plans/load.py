@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from spendlens import DEFAULT_ZONE
 from spendlens.functions.taxonomy import Rule
 from spendlens.operators.quality import check_constraints, load_summary
-from spendlens.plans.build import build
+from spendlens.plans.build import Built, Tables, build
+from spendlens.session import cut
+from spendlens.sources import export_files as ef
 from spendlens.sources import warehouse as wh
+from spendlens.sources.exports import ORDER_EXPORT, REFUND_EXPORT
 from spendlens.sources.tables import ORDER_COLUMNS, REFUND_COLUMNS, with_columns
 
 REQUIRED_ORDER_COLUMNS = ("order_id",)
@@ -32,13 +35,8 @@ def require_columns(df: DataFrame, names: tuple[str, ...], what: str) -> None:
         raise ValueError("%s export lacks required column(s): %s" % (what, ", ".join(missing)))
 
 
-def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
-                            refund_details: DataFrame, rules: DataFrame | list[Rule],
-                            root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Load and commit a new warehouse version under ``root``; returns the summary row."""
-    require_columns(order_history, REQUIRED_ORDER_COLUMNS, "order")
-    require_columns(refund_details, REQUIRED_REFUND_COLUMNS, "refund")
-    built = build(with_columns(order_history, ORDER_COLUMNS), with_columns(refund_details, REFUND_COLUMNS), rules, zone)
+def _stage_checked(spark: SparkSession, built: Built, root: str) -> tuple[Tables, str]:
+    """Check the numbered tables, then write them into an uncommitted version folder."""
     tables = built.tables()
     bad = (check_constraints(tables.orders, tables.items, tables.refunds)
            .filter(F.col("violations") > 0).collect())
@@ -47,7 +45,48 @@ def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
             "%s=%d" % (r.rule, r.violations) for r in bad))
     path = wh.stage_tables({"orders": tables.orders, "items": tables.items, "refunds": tables.refunds}, root,
                            wh.new_version(spark, root))
+    return tables, path
+
+
+def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
+                            refund_details: DataFrame, rules: DataFrame | list[Rule],
+                            root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Load and commit a new warehouse version under ``root``; returns the summary row."""
+    require_columns(order_history, REQUIRED_ORDER_COLUMNS, "order")
+    require_columns(refund_details, REQUIRED_REFUND_COLUMNS, "refund")
+    built = build(with_columns(order_history, ORDER_COLUMNS), with_columns(refund_details, REFUND_COLUMNS), rules, zone)
+    tables, path = _stage_checked(spark, built, root)
     summary = load_summary(tables.items, tables.refunds, built.orphans)
     summary.coalesce(1).write.mode("overwrite").parquet("%s/load_summary" % path)
     wh.commit(spark, path)
     return spark.read.parquet("%s/load_summary" % path)
+
+
+def load_csv_exports(spark: SparkSession, files: DataFrame, rules: DataFrame | list[Rule], root: str,
+                     zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Load every shopper's CSV exports from ``files`` (``file_id, account_id, path, content``).
+
+    Commits a new warehouse version under ``root``, which replaces the one before, and
+    returns one summary row per account. An account without both exports and their
+    required headers has ``failed`` set and null figures; ``failed_exports`` beside the
+    tables lists what it lacks. Other accounts load as usual.
+    """
+    lines = cut(ef.read_lines(ef.choose_exports(files)))
+    problems = cut(ef.export_problems(files, lines))
+    sound = lines.where("line > 0").join(problems, "account_id", "left_anti")
+    # A line's place is its number: equal lines of an export all count.
+    orders = sound.where(F.col("name") == ORDER_EXPORT).withColumn("export_row", F.struct("file_id", "line"))
+    built = build(orders.select(*ORDER_COLUMNS),
+                  sound.where(F.col("name") == REFUND_EXPORT).select(*REFUND_COLUMNS), rules, zone)
+    tables, path = _stage_checked(spark, built, root)
+    figures = load_summary(tables.items, tables.refunds, built.orphans, by=("account_id",))
+    failed = problems.select("account_id", F.lit(True).alias("failed")).distinct()
+    joined = (files.select("account_id").distinct().join(failed, "account_id", "left")
+              .join(figures, "account_id", "left").withColumn("failed", F.coalesce("failed", F.lit(False))))
+    summary = joined.select("account_id", "failed", *[
+        F.when(~F.col("failed"), F.coalesce(F.col(c), F.lit(0).cast(kind))).alias(c)
+        for c, kind in figures.dtypes if c != "account_id"])
+    problems.write.parquet("%s/failed_exports" % path)
+    summary.write.parquet("%s/load_summary" % path)
+    wh.commit(spark, path)
+    return spark.read.parquet("%s/load_summary" % path)

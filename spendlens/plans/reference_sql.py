@@ -553,6 +553,50 @@ JOIN codes p ON p.account_id = i.account_id AND p.field = 'payment' AND p.value
 ORDER BY i.account_id, i.date, i.item_id""").replace("\n, codes", ",\ncodes")
 
 
+COMPARE_SHOPPERS_SQL = _with("""
+, spent AS (SELECT account_id, sum(total) AS gross, count(DISTINCT order_key) AS orders, count(*) AS n,
+                   count(*) FILTER (WHERE hour >= 22 OR hour < 4) AS late FROM items GROUP BY account_id),
+refunded AS (SELECT account_id, sum(amount) AS r FROM refunds GROUP BY account_id),
+measured AS (
+  SELECT account_id, unnest(['gross_spend', 'avg_order_value', 'refund_rate_pct', 'late_night_pct']) AS measure,
+         unnest([gross, {aov} / 100, coalesce({rate}, 0) / 10, {late} / 10]) AS value
+  FROM spent LEFT JOIN refunded USING (account_id))
+SELECT account_id, measure, CAST(value AS DECIMAL(18,2)) AS value,
+       100.0 * (rank() OVER (PARTITION BY measure ORDER BY CAST(value AS DECIMAL(18,2))) - 1)
+         / count(*) OVER (PARTITION BY measure) AS below_pct
+FROM measured""".format(
+    aov=_half_away(_units("gross", 2), "orders"),
+    rate=_half_away("(CASE WHEN gross <> 0 THEN CAST(r * 100 AS HUGEINT) * 1000 END)", _units("gross", 2)),
+    late=_half_away("(late * 1000)", "n"))).replace("\n\n, spent", ",\nspent")
+
+REFUND_MATURITY_SQL = _with("""
+, spent AS (SELECT strftime(order_date, '%Y-%m') AS cohort, sum(total) AS spend
+           FROM items JOIN orders USING (order_key) GROUP BY 1),
+aged AS (SELECT strftime(order_date, '%Y-%m') AS cohort, r.amount,
+                greatest(0, date_diff('month', order_date, refund_date)) AS age
+         FROM refunds r JOIN orders USING (order_key)),
+ages AS (SELECT cohort, age FROM aged UNION SELECT cohort, 0 FROM spent)
+SELECT cohort, CAST(g.age AS INTEGER) AS age, CAST(spend AS DECIMAL(38,2)) AS spend,
+       CAST(coalesce(x.refunded, 0) AS DECIMAL(38,2)) AS refunded,
+       100.0 * CAST(coalesce(x.refunded, 0) AS DOUBLE) / nullif(CAST(spend AS DOUBLE), 0) AS refund_pct
+FROM ages g JOIN spent USING (cohort)
+LEFT JOIN (SELECT g.cohort, g.age, sum(a.amount) AS refunded FROM ages g
+           JOIN aged a ON a.cohort = g.cohort AND a.age <= g.age GROUP BY ALL) x USING (cohort, age)
+""").replace("\n\n, spent", ",\nspent")
+
+AUDIT_EXPORT_QUALITY_SQL = """
+SELECT account_id, issue, count(*) AS lines, CAST(sum(worth) AS DECIMAL(38,2)) AS worth FROM (
+  SELECT DISTINCT export_row, account_id, {sub} + {tax} AS worth,
+         CASE WHEN order_status = 'Cancelled' THEN 'cancelled'
+              WHEN order_status IS DISTINCT FROM 'Closed' THEN 'status'
+              WHEN {ts} IS NULL THEN 'undated'
+              WHEN {raw} IS NULL THEN 'total' END AS issue
+  FROM order_history)
+WHERE issue IS NOT NULL GROUP BY account_id, issue
+""".format(sub=_money("shipment_item_subtotal"), tax=_money("shipment_item_subtotal_tax"),
+           ts=_instant("order_date"), raw=_raw("total_amount"))
+
+
 def statements() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
     out = {}

@@ -11,6 +11,7 @@ ORDER_HISTORY = "order_history"
 REFUND_DETAILS = "refund_details"
 RANGE_REQUESTS = "range_requests"
 CATEGORY_RULES = "category_rules"
+EXPORT_FILES = "export_files"
 
 ORDER_COLUMNS = (
     "export_row", "account_id", "asin", "currency", "order_date", "order_id", "order_status",

@@ -15,7 +15,8 @@ STATEMENTS = statements()
 # The odd set (nulls, repeated rows and keys) is checked on the jobs with the most rules.
 ODD = ("build_items", "build_orders", "build_refunds", "cap_refunds", "fill_refund_defaults", "load_summary",
        "range_kpis", "monthly_trend", "category_trend", "top_payment_methods", "longest_streak",
-       "persona_census", "dictionary_codes", "orphan_refunds", "refund_overstatement")
+       "persona_census", "dictionary_codes", "orphan_refunds", "refund_overstatement", "compare_shoppers",
+       "refund_maturity", "audit_export_quality")
 
 
 def _con(folder):
