@@ -66,11 +66,14 @@ def posteriors(profiles: DataFrame, labelled: DataFrame, domains: list[str]) ->
     return F.array(*weights)
 
 
-def fit_rates(groups: DataFrame, targets: list[float], total: float | None = None) -> DataFrame:
+def fit_rates(groups: DataFrame, targets: list[float], total: float | None = None,
+              whole: int | None = None) -> DataFrame:
     """``groups`` (``tokens``, ``p``) with a nonnegative ``rate`` each.
 
-    ``total`` is how many tokens the mix shall have. By default it is the most that
-    repeats no domain, and no rate exceeds 1. Each step moves all rates along the
+    ``total`` is how many tokens the mix shall have. By default no rate exceeds 1, and
+    the mix is the largest that meets all targets. With ``whole``, the number of a
+    domain, it is the one that takes all of this domain's text; a domain with less
+    text than its target then enters with all it has. Each step moves all rates along the
     gradient, scaled by the curvature, and brings them back between their limits.
     """
     d = range(len(targets))
@@ -83,8 +86,9 @@ def fit_rates(groups: DataFrame, targets: list[float], total: float | None = Non
         now = rated.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("p")[i]) for i in d]).first()
         have = np.array([x or 0.0 for x in now])
         if goal is None:
-            full = have[share > 0] / share[share > 0]
-            goal = share * (float(full.min()) if total is None else total)
+            full = have[share > 0] / share[share > 0] if whole is None else have[whole] / share[whole]
+            goal = share * (float(np.min(full)) if total is None else total)
+            goal = goal if whole is None else np.minimum(goal, have)
         close = TOLERANCE * max(goal.sum(), 1.0)
         if np.abs(goal - have).max() <= close or before is not None and np.abs(before - have).max() <= close / 10:
             break
@@ -96,26 +100,51 @@ def fit_rates(groups: DataFrame, targets: list[float], total: float | None = Non
     return rated
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: float | None = None,
-        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``id, tokens, p`` (domain probabilities), ``rate`` and ``copies``.
-
-    ``labels`` has the id column and ``domain``; rows of other domains, without one
-    or without a document don't count. ``copies`` is the rate rounded up or down by
-    a hash of the id, so that copies meet the rate on average and every run takes the
-    same. Null and empty texts have one token. Rows repeated with their id are treated
-    alike, and further columns are ignored.
-    """
+def _rates(profiles: DataFrame, labels: DataFrame, targets: dict[str, float], total: float | None,
+           whole: str | None, id_col: str) -> DataFrame:
+    """``p`` and ``rate`` of each combination of features: at most ``BINS ** 3`` rows, whatever the corpus size."""
     if not targets or min(targets.values()) < 0 or sum(targets.values()) <= 0:
         raise ValueError("targets must be nonnegative and not all zero")
-    domains = list(targets)
-    profiles = cut(profiled(docs.select(id_col, text_col), text_col).drop(text_col))
+    if whole is not None and (total is not None or not targets.get(whole)):
+        raise ValueError("whole must be a domain with a target, and excludes total")
     labelled = profiles.join(labels.select(id_col, "domain"), id_col)
-    p = posteriors(profiles, labelled, domains)
+    p = posteriors(profiles, labelled, list(targets))
+    place = None if whole is None else list(targets).index(whole)
     groups = cut(profiles.groupBy(*FEATURES).agg(F.sum("tokens").alias("tokens")).withColumn("p", p))
-    # At most BINS ** 3 rows, whatever the corpus size.
-    rates = F.broadcast(fit_rates(groups, list(targets.values()), total).drop("tokens"))
+    return F.broadcast(fit_rates(groups, list(targets.values()), total, place).drop("tokens"))
+
+
+def _copies(id_col: str) -> Column:
+    """The rate rounded up or down by a hash of the id."""
     chance = F.pmod(F.xxhash64(id_col, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     whole = F.floor("rate")
-    return profiles.join(rates, list(FEATURES)).select(
-        id_col, "tokens", "p", "rate", (whole + (chance < F.col("rate") - whole).cast("long")).alias("copies"))
+    return whole + (chance < F.col("rate") - whole).cast("long")
+
+
+def mix(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: float | None = None,
+        whole: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: ``id, tokens, p`` (domain probabilities), ``rate`` and ``copies``.
+
+    ``labels`` has the id column and ``domain``; rows of other domains, without one
+    or without a document don't count. ``copies`` meets the rate on average, and every
+    run takes the same. Null and empty texts have one token. Rows repeated with their id
+    are treated alike, and further columns are ignored. ``total`` and ``whole`` (a domain
+    of which all text enters) size the mix, see :func:`fit_rates`.
+    """
+    profiles = cut(profiled(docs.select(id_col, text_col), text_col).drop(text_col))
+    return profiles.join(_rates(profiles, labels, targets, total, whole, id_col), list(FEATURES)).select(
+        id_col, "tokens", "p", "rate", _copies(id_col).alias("copies"))
+
+
+def take(docs: DataFrame, labels: DataFrame, targets: dict[str, float], total: float | None = None,
+         whole: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The mixed corpus: each row of ``docs``, with all its columns, as often as :func:`mix` says.
+
+    Rates are looked up by the text's features, so no text is shuffled and rows
+    without an id take part too.
+    """
+    profiles = cut(profiled(docs.select(id_col, text_col), text_col).drop(text_col))
+    rows = profiled(docs.select(id_col, text_col, F.struct(*docs.columns).alias("__row")), text_col)
+    copies = rows.join(_rates(profiles, labels, targets, total, whole, id_col), list(FEATURES)).withColumn(
+        "copies", _copies(id_col)).where("copies > 0")
+    return copies.select("__row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("__row.*")

@@ -76,6 +76,6 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 
 
 def quality_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each document enters a mix that is 95 % good text."""
+    """How often each document enters a mix of all good text and at most 5 % poor text."""
     return mixing.mix(read_table(spark, folder, DOCUMENTS), quality_domains(read_table(spark, folder, "labels")),
-                      QUALITY_TARGETS)
+                      QUALITY_TARGETS, whole="high")

@@ -191,6 +191,8 @@ def test_mix_meets_targets(spark):
         t = sum(np.array(r.p) * r.tokens * r.rate for r in mixed)
         assert len(mixed) == len(rows) and t[1] / t.sum() == pytest.approx(0.1, abs=0.01)
         assert min(r.rate for r in mixed) >= 0 and (total is None or t.sum() == pytest.approx(total, rel=0.01))
+    scarce = mixing.mix(df, df.where("doc_id < 300"), {"calm": 0.5, "loud": 0.5}, whole="calm").collect()
+    assert len(scarce) == len(rows) and all(r.copies == 1 for r in scarce)
 
 
 def test_benchmark_passages(spark):
