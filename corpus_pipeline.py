@@ -20,16 +20,25 @@ SHARDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter, whose language can't be told."""
+    """Drops documents without a letter, whose language can't be told.
+
+    If no document names its language, all that have a letter stay.
+    """
     model = language.fit(docs.select("doc_id", "text"), docs.select("doc_id", "lang"))
+    if not model:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = language.identify(F.col("text"), model)["lang"] != language.UNKNOWN
     return docs.where(known)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keeps the document with the smallest id."""
+    """Of each group of near copies, keeps the document with the smallest id.
+
+    A row repeated with its id and text stays once. Documents without an id are only
+    compared with each other, and stay unless their text is repeated.
+    """
     copies = ngram_join.similar_texts(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +48,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document as often as the target shares of good and poor text ask for."""
-    labels = quality_domains(read_table(spark, sf_dir, "labels"))
-    copies = mixing.mix(docs, labels, QUALITY_TARGETS).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    """Takes all good text, and of poor text no more than its target share."""
+    return mixing.take(docs, quality_domains(read_table(spark, sf_dir, "labels")), QUALITY_TARGETS, whole="high")
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
