@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import money as m
 from spendlens.functions import times as t
+from spendlens.functions.taxonomy import Rule, trigger_pattern
 from spendlens.operators.lines import CANCELLED, CLOSED
 from spendlens.operators.numbering import number_rows
 from spendlens.operators.reports import late_night_share, totals
@@ -74,3 +75,33 @@ def issue_summary(flagged: DataFrame) -> DataFrame:
     worth = m.money(F.col("shipment_item_subtotal")) + m.money(F.col("shipment_item_subtotal_tax"))
     return flagged.groupBy("account_id", "issue").agg(
         F.count("*").alias("lines"), F.sum(worth).cast(SUM).alias("worth"))
+
+
+def names_with_hits(lines: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Per product name: its ``category``, ``items`` and ``spend``, and in ``hits`` every rule whose trigger it matches.
+
+    ``lines`` has ``product_name``, ``category`` and ``total``. Names are combined first, so each is tested once.
+    """
+    name = F.lower(F.coalesce("product_name", F.lit("")))
+    hits = [F.when(name.rlike(trigger_pattern(r.trigger, r.kind)), F.struct(
+        F.lit(r.rank).alias("rule_rank"), F.lit(r.label).alias("label"), F.lit(r.trigger).alias("trigger_text"),
+        F.lit(r.kind).alias("match_kind"))) for r in rules]
+    return (lines.groupBy("product_name", "category").agg(F.count("*").alias("items"), F.sum("total").alias("spend"))
+            .withColumn("hits", F.array_compact(F.array(*hits))))
+
+
+def rule_effects(names: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: items it matches, those whose category it decides, those another label also matches, and spend.
+
+    ``spend`` is that of the decided items. Rules without a match have zeros.
+    """
+    each = names.select("*", F.explode("hits").alias("rule"))
+    decides = F.col("category") == F.col("rule.label")
+    disputed = F.exists("hits", lambda h: h["label"] != F.col("rule.label"))
+    effects = each.groupBy("rule").agg(
+        F.sum("items").alias("matched"), F.sum(F.when(decides, F.col("items"))).alias("decided"),
+        F.sum(F.when(disputed, F.col("items"))).alias("contested"), F.sum(F.when(decides, F.col("spend"))).alias("spend"))
+    key = ["rule_rank", "label", "trigger_text", "match_kind"]
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("matched", "decided", "contested")]
+    return (rules.select(*key).join(effects.select("rule.*", "matched", "decided", "contested", "spend"), key, "left")
+            .select(*key, *counts, F.coalesce("spend", F.lit(0)).cast(SUM).alias("spend")))

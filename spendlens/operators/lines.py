@@ -68,13 +68,14 @@ def normalize_payments(order_history: DataFrame) -> DataFrame:
 
 
 def accepted_lines(order_history: DataFrame, rules: DataFrame | list[Rule],
-                   zone: str = DEFAULT_ZONE) -> DataFrame:
+                   zone: str = DEFAULT_ZONE, raw: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned accepted lines, one per distinct ``export_row``.
 
     A line is accepted when its status is exactly ``Closed`` and its order date
     is a valid ISO-8601 instant. Copies of a line (same ``export_row``) are
     identical, so one of each stays, and columns that a report doesn't use are
-    never read. The raw order id is kept for keying and is never stored.
+    never read. The raw order id is kept for keying and is never stored. ``raw``
+    names further columns to keep as they are.
     """
     ts = t.parse_instant(F.col("order_date"))
     rule_list = _rules(rules)
@@ -91,7 +92,7 @@ def accepted_lines(order_history: DataFrame, rules: DataFrame | list[Rule],
                    m.quantity(F.col("original_quantity")).alias("quantity"),
                    category_expr(F.col("product_name"), rule_list).alias("category"),
                    normalize_payment(F.col("payment_method_type")).alias("payment"),
-                   m.money(F.col("shipping_charge")).alias("shipping_charge"))
+                   m.money(F.col("shipping_charge")).alias("shipping_charge"), *raw)
                .filter(F.col("ts").isNotNull()))
     return cleaned.dropDuplicates(["export_row"])
 

@@ -9,9 +9,11 @@ collected except the small category rule table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens import DEFAULT_ZONE
 from spendlens import session as ss
+from spendlens.functions.taxonomy import collect_rules
 from spendlens.operators import audits as au
 from spendlens.operators import behavior as bh
 from spendlens.operators import items as it
@@ -247,6 +249,17 @@ def audit_export_quality(spark, folder):
     return au.issue_summary(spark.read.parquet(path))
 
 
+def audit_category_rules(spark, folder):
+    """Write the product names that no rule matches to a new shared folder; returns what each rule does."""
+    rules = tb.category_rules(spark, folder)
+    rule_list = collect_rules(rules)
+    lines = ln.accepted_lines(_raw_orders(spark, folder), rule_list, DEFAULT_ZONE, raw=("product_name",))
+    names = ss.cut(au.names_with_hits(lines, rule_list))
+    (names.where(F.size("hits") == 0).select("product_name", "items", "spend")
+     .write.parquet(work_dir(spark, scratch_name("unmatched-names"))))
+    return au.rule_effects(names, rules)
+
+
 # --- extract ------------------------------------------------------------------
 
 def dictionary_codes(spark, folder):
@@ -336,7 +349,6 @@ def persona_census(spark, folder):
 
 def stream_items_load(spark, folder):
     """Stream the order-line table into items (available-now trigger) and return what was stored."""
-    from spendlens.functions.taxonomy import collect_rules
     from spendlens.streaming import items_load
 
     ss.prepare(spark)

@@ -67,6 +67,9 @@ def _payment(x: str) -> str:
 
 
 _ESC = "regexp_replace(trigger_text, '([\\\\.^$|?*+()\\[\\]{}])', '\\\\\\1', 'g')"
+_TRIGGER_PATTERN = """CASE match_kind WHEN 'substring' THEN {esc}
+                    WHEN 'word_end' THEN {esc} || '({nw}|$)'
+                    ELSE '(^|{nw})' || {esc} || '({nw}|$)' END""".format(esc=_ESC, nw=NON_WORD)
 
 BASE_CTES = """
 rule_pat AS (
@@ -596,6 +599,20 @@ WHERE issue IS NOT NULL GROUP BY account_id, issue
 """.format(sub=_money("shipment_item_subtotal"), tax=_money("shipment_item_subtotal_tax"),
            ts=_instant("order_date"), raw=_raw("total_amount"))
 
+AUDIT_CATEGORY_RULES_SQL = _with("""
+, named AS (SELECT l.category, l.total, lower(coalesce(o.product_name, '')) AS name
+           FROM lines l JOIN ok o USING (export_row)),
+pats AS (SELECT DISTINCT c.*, p.pat FROM category_rules c JOIN (
+    SELECT DISTINCT trigger_text, match_kind, {pat} AS pat FROM category_rules) p USING (trigger_text, match_kind)),
+hits AS (SELECT n.*, list(DISTINCT p.label) AS labels FROM (SELECT name, category, count(*) AS n, sum(total) AS spend
+           FROM named GROUP BY 1, 2) n JOIN pats p ON regexp_matches(n.name, p.pat) GROUP BY ALL)
+SELECT p.rule_rank, p.label, p.trigger_text, p.match_kind, CAST(coalesce(sum(n), 0) AS BIGINT) AS matched,
+       CAST(coalesce(sum(n) FILTER (category = p.label), 0) AS BIGINT) AS decided,
+       CAST(coalesce(sum(n) FILTER (len(labels) > 1), 0) AS BIGINT) AS contested,
+       CAST(coalesce(sum(spend) FILTER (category = p.label), 0) AS DECIMAL(38,2)) AS spend
+FROM pats p LEFT JOIN hits h ON regexp_matches(h.name, p.pat) GROUP BY ALL
+""".replace("{pat}", _TRIGGER_PATTERN)).replace("\n\n, named", ",\nnamed")
+
 
 def statements() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
