@@ -48,7 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes all good text, and of poor text no more than its target share."""
+    """Sizes the mix to hold the good text, and takes of poor text no more than its target share."""
     return mixing.take(docs, quality_domains(read_table(spark, sf_dir, "labels")), QUALITY_TARGETS, whole="high")
 
 
