@@ -15,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,8 +33,14 @@ MISMATCH, GAP = 0.5, 0.5
 CELLS = 1 << 20
 
 
+def plain(texts: pa.Array) -> pa.Array:
+    """The texts with one form for each letter, whatever its case and encoding, and marks beyond ASCII as spaces."""
+    folded = pc.utf8_normalize(pc.utf8_lower(pc.utf8_upper(texts.cast(pa.large_string()))), "NFKC")
+    return pc.replace_substring_regex(pc.replace_substring(folded, "ß", "ss"), r"[^\x00-\x7F\p{L}\p{M}\p{N}]+", " ")
+
+
 def _words(texts: pa.Array):
-    for first, data, bounds in slices(texts, lower=True):
+    for first, data, bounds in slices(plain(texts), lower=True):
         words, owner = token_hashes(data, bounds, "letters")
         yield first, words, owner, len(bounds) - 1
 

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -211,6 +212,15 @@ def test_benchmark_passages(spark):
         assert next(r for r in found if r.doc_id == 0).score == 1.0
 
 
+def test_benchmark_passages_in_any_case_and_punctuation(spark):
+    item = "él cruzó la calle été où naïve garçon straße größe señor mañana añadió después corazón"
+    forms = [item.upper(), "\u00a0".join(item.split()), "\u2014".join(item.split()), "\u201c%s\u201d" % item,
+             unicodedata.normalize("NFD", item)]
+    docs = spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")
+    found = decontaminate.benchmark_passages(docs, spark.createDataFrame([(0, item)], "item_id int, text string"))
+    assert {r.doc_id: r.score for r in found.collect()} == dict.fromkeys(range(len(forms)), 1.0)
+
+
 def test_permutation_and_shards(spark):
     for n in (1, 2, 7, 1000):
         there = sharding.permute(np.arange(n), n, seed=3)
