@@ -26,8 +26,10 @@ GRAM = 3
 #: Items searched at a time, and the bits of surprise at which a trigram always counts as rare.
 BLOCK_ITEMS = 10_000
 RARE_BITS = 30.0
-#: Score of an alignment by the item's word count: a full copy has 1.
-THRESHOLD = 0.5
+#: Least score of an alignment by the item's word count (a full copy has 1), and the matching words, less
+#: penalties, that are enough for an item of any length. Texts and items share up to 6 words by chance.
+THRESHOLD = 0.45
+RUN_WORDS = 8
 MISMATCH, GAP = 0.5, 0.5
 #: Cells of alignment worked on at once.
 CELLS = 1 << 20
@@ -71,14 +73,18 @@ def word_counts(docs: DataFrame, text_col: str, vocabulary: np.ndarray) -> tuple
 
 
 def rare_seeds(items: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray, total: int):
-    """Sorted trigram hashes with item and place: all very rare ones, and the rarest half of each item's."""
+    """Sorted trigram hashes with item and place: all very rare ones, and the rarest half of each item's.
+
+    In a small corpus, one that its words would form less than once by chance is very rare.
+    """
     bits = -np.log2((counts + 1) / (total + len(counts)))
+    rare = min(RARE_BITS, np.log2(total + 1))
     found = []
     for i, words in enumerate(items):
         grams, at = ngrams(words, np.zeros(len(words), np.int64), GRAM)
         if len(grams):
             surprise = np.convolve(bits[np.searchsorted(vocabulary, words)], np.ones(GRAM), "valid")
-            keep = surprise >= min(RARE_BITS, np.median(surprise))
+            keep = surprise >= min(rare, np.median(surprise))
             found.append((grams[keep], np.full(keep.sum(), i), at[keep]))
     seeds, item, place = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.uint64),) * 3
     order = np.argsort(seeds, kind="stable")
@@ -118,10 +124,12 @@ def _candidates(words, owner, seeds, item, place):
     return np.unique(found, axis=0)
 
 
-def find_passages(texts: pa.Array, items: list[np.ndarray], seeds, threshold: float) -> dict[tuple[int, int], tuple]:
-    """Best ``(score, last word)`` of each text and item that align at ``threshold`` or more."""
+def find_passages(texts: pa.Array, items: list[np.ndarray], seeds, threshold: float,
+                  run_words: float) -> dict[tuple[int, int], tuple]:
+    """Best ``(score, last word)`` of each text and item that align at ``threshold`` or by ``run_words``, or more."""
     found: dict[tuple[int, int], tuple] = {}
     sizes = np.array([len(w) for w in items])
+    least = np.minimum(threshold, run_words / np.maximum(sizes, 1))
     for first, words, owner, n in _words(texts):
         todo = _candidates(words, owner, *seeds) if len(seeds[0]) else np.empty((0, 3), np.int64)
         todo = todo[np.argsort(sizes[todo[:, 1]], kind="stable")]
@@ -139,7 +147,7 @@ def find_passages(texts: pa.Array, items: list[np.ndarray], seeds, threshold: fl
             window = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(1))
             score, end = align(item, window)
             for (text, i, _), s, last in zip(part, score / sizes[part[:, 1]], at[np.arange(len(part)), end]):
-                if s >= threshold:
+                if s >= least[i]:
                     key = (first + int(text), int(i))
                     found[key] = max(found.get(key, (0.0, 0)), (float(s), int(last - heads[text])))
     return found
@@ -147,11 +155,12 @@ def find_passages(texts: pa.Array, items: list[np.ndarray], seeds, threshold: fl
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id: str = "item_id", item_text: str = "text", threshold: float = THRESHOLD,
-                       block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """``id, item_id, score, last_word``: each text that holds a benchmark item, whole or edited.
+                       run_words: float = RUN_WORDS, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """``id, item_id, score, last_word``: each text that holds a benchmark item, whole, edited or in part.
 
     ``score`` is 1 for a full copy, and ``last_word`` is where the best match ends,
-    counted in words from 0. Case and punctuation don't matter. Null and empty texts
+    counted in words from 0. A match counts from ``threshold`` on, or if it has ``run_words``
+    more matching words than penalties, so parts of long items are found too. Case and punctuation don't matter. Null and empty texts
     hold nothing, and items of fewer than three words can't be found. Repeated rows
     and items are reported each. Further columns are ignored.
     """
@@ -164,14 +173,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     for row in rows:
         block.append(row)
         if len(block) == block_items:
-            found.append(_search(texts, block, schema, threshold))
+            found.append(_search(texts, block, schema, threshold, run_words))
             block = []
     if block:
-        found.append(_search(texts, block, schema, threshold))
+        found.append(_search(texts, block, schema, threshold, run_words))
     return reduce(DataFrame.unionByName, found)
 
 
-def _search(texts: DataFrame, block: list, schema: str, threshold: float) -> DataFrame:
+def _search(texts: DataFrame, block: list, schema: str, threshold: float, run_words: float) -> DataFrame:
     ids, items = [r[0] for r in block], item_words([r[1] for r in block])
     vocabulary = np.unique(np.concatenate(items))
     if not len(vocabulary):
@@ -184,7 +193,7 @@ def _search(texts: DataFrame, block: list, schema: str, threshold: float) -> Dat
     def run(batches):
         ids, items, seeds = sent.value
         for batch in batches:
-            found = find_passages(batch[1], items, seeds, threshold)
+            found = find_passages(batch[1], items, seeds, threshold, run_words)
             rows = [(batch[0][t].as_py(), ids[i], *best) for (t, i), best in found.items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(out)], schema=out)
 

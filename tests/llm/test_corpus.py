@@ -221,6 +221,18 @@ def test_benchmark_passages_in_any_case_and_punctuation(spark):
     assert {r.doc_id: r.score for r in found.collect()} == dict.fromkeys(range(len(forms)), 1.0)
 
 
+def test_benchmark_passages_with_many_edits_or_in_part(spark):
+    rng = random.Random(8)
+    item, short = words(rng, 60), words(rng, 20)
+    heavy = [w if k % 5 not in (0, 1) else "edit" for k, w in enumerate(item)]
+    rows = [heavy, words(rng, 50) + item[20:32] + words(rng, 50), words(rng, 50) + item[20:25] + words(rng, 50),
+            short[:9], short[:6]]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(short))], "item_id int, text string")
+    found = decontaminate.benchmark_passages(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (3, 1)}
+
+
 def test_permutation_and_shards(spark):
     for n in (1, 2, 7, 1000):
         there = sharding.permute(np.arange(n), n, seed=3)
