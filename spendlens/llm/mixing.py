@@ -26,9 +26,8 @@ FEATURES = ("marks", "capitals", "letters")
 
 
 def count_words(text: Column) -> Column:
-    """Words of a text by its runs of blanks; at least 1."""
-    blanks = F.length(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", ""))
-    return (blanks + 1).cast("long")
+    """Words of a text, parted by runs of blanks; at least 1."""
+    return F.greatest(F.lit(1), F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
 
 
 def profiled(docs: DataFrame, text_col: str) -> DataFrame:

@@ -196,6 +196,12 @@ def test_mix_meets_targets(spark):
     assert len(scarce) == len(rows) and all(r.copies == 1 for r in scarce)
 
 
+def test_mix_counts_runs_of_blanks_once(spark):
+    rows = [("a" + " " * 8 + "b", 2), ("  if x:\n\n\n\t\treturn  y\n", 4), (" \n ", 1), ("", 1), ("a b", 2)]
+    found = spark.createDataFrame(rows, "text string, n long").select("n", mixing.count_words(F.col("text")).alias("found"))
+    assert all(r.found == r.n for r in found.collect())
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(4)
     items = [words(rng, n) for n in (20, 30, 40)]
