@@ -196,6 +196,18 @@ def test_mix_meets_targets(spark):
     assert len(scarce) == len(rows) and all(r.copies == 1 for r in scarce)
 
 
+def test_mix_tells_domains_by_their_words(spark):
+    rng = random.Random(6)
+    vocabulary = {"sea": words(rng, 200), "hill": words(rng, 200)}
+    domain = ["sea" if i % 4 == 0 else "hill" for i in range(800)]
+    df = spark.createDataFrame([(i, " ".join(rng.choices(vocabulary[d], k=30)), d) for i, d in enumerate(domain)],
+                               "doc_id long, text string, domain string")
+    tokens = collections.Counter()
+    for r in mixing.mix(df, df.where("doc_id < 400"), {"hill": 0.9, "sea": 0.1}).collect():
+        tokens[domain[r.doc_id]] += r.tokens * r.rate
+    assert tokens["sea"] / tokens.total() == pytest.approx(0.1, abs=0.02)
+
+
 def test_mix_counts_runs_of_blanks_once(spark):
     rows = [("a" + " " * 8 + "b", 2), ("  if x:\n\n\n\t\treturn  y\n", 4), (" \n ", 1), ("", 1), ("a b", 2)]
     found = spark.createDataFrame(rows, "text string, n long").select("n", mixing.count_words(F.col("text")).alias("found"))
