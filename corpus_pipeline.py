@@ -31,20 +31,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(known)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__key``, which is never null and differs between texts under one id.
+
+    Keys are ordered by id, and those without one come last.
+    """
+    return docs.withColumn("__key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                             F.xxhash64("text").alias("text")))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keeps the document with the smallest id.
 
-    A row repeated with its id and text stays once. Documents without an id are only
-    compared with each other, and stay unless their text is repeated.
+    A row repeated with its id and text stays once. A document without an id stays only if
+    no copy has one. Different texts under one id are judged each by itself.
     """
-    copies = ngram_join.similar_texts(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    keyed = with_key(docs)
+    copies = ngram_join.similar_texts(keyed, "__key").where("component_id < __key").select("__key")
+    return keyed.join(copies, "__key", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, edited ones included."""
-    found = decontaminate.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs)
+    found = decontaminate.benchmark_passages(keyed, read_table(spark, sf_dir, "benchmark"), "__key")
+    return keyed.join(found.select("__key").distinct(), "__key", "left_anti").select(docs.columns)
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,20 @@ def test_each_stage_returns_whole_documents_and_its_decisions_hold(spark, tables
     assert len(rows) == len(every)
 
 
+def test_rows_without_an_id_and_texts_that_share_one(spark, tmp_path):
+    rng = random.Random(2)
+    item, copied, lone, nameless, clean = (sentence(rng) for _ in range(5))
+    rows = [(1, copied), (2, copied + " more"), (2, lone), (None, copied + " again"), (None, nameless),
+            (None, nameless + " too"), (None, item), (3, item + " x"), (3, clean)]
+    folder = write(spark, str(tmp_path), [r + (None,) * 6 for r in rows], [(0, item)], [])
+    docs = spark.read.parquet(folder + "/documents.parquet")
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, folder).collect()}
+    assert kept - {(None, nameless), (None, nameless + " too")} == {(1, copied), (2, lone), (3, item + " x"), (3, clean)}
+    assert len(kept) == 5
+    kept = {(r.doc_id, r.text) for r in corpus_pipeline.drop_benchmark_passages(spark, docs, folder).collect()}
+    assert kept == set(rows) - {(None, item), (3, item + " x")}
+
+
 def test_run_places_each_kept_document_once(spark, tables):
     found = corpus_pipeline.run(spark, tables)
     rows = found.collect()
