@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.sources import fs
+
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -47,3 +50,16 @@ def cut(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, so that a lost executor costs no recomputation."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder in the shared one and read back; the folder goes when the session's process ends.
+
+    Unlike :func:`cut` it forgets how rows were partitioned, so a join that follows shuffles
+    them by itself and can split a skewed key at run time.
+    """
+    spark = df.sparkSession
+    path = "%s/stored-%s" % (shared_folder(spark), uuid.uuid4().hex)
+    df.write.parquet(path)
+    fs.remove_own_at_exit(spark, path)
+    return spark.read.parquet(path)

@@ -53,3 +53,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def remove_own_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created when the process ends."""
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
