@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import (decontaminate, exact_dedup, language, line_dedup, mixing, ngram_join, quality, sharding,
-                           url_rules)
+from spendlens.llm import (decontaminate, exact_dedup, fill_middle, language, line_dedup, mixing, ngram_join, quality,
+                           sharding, substring_dedup)
 from spendlens.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -79,3 +79,17 @@ def quality_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix of all good text and at most 5 % poor text."""
     return mixing.mix(read_table(spark, folder, DOCUMENTS), quality_domains(read_table(spark, folder, "labels")),
                       QUALITY_TARGETS, whole="high")
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the output and of the text restored."""
+    cut = fill_middle.fill_in_middle(read_table(spark, folder, DOCUMENTS).select("doc_id", "text"))
+    restored = fill_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its words, those in passages of an earlier document, and the digest of the rest."""
+    kept = substring_dedup.without_repeats(read_table(spark, folder, DOCUMENTS).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
