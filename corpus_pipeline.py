@@ -48,7 +48,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     keyed = with_key(docs)
     copies = ngram_join.similar_texts(keyed, "__key").where("component_id < __key").select("__key")
-    return keyed.join(copies, "__key", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    # Rows are already dealt by key, so repeated ones are found without moving the texts again.
+    return keyed.join(copies, "__key", "left_anti").dropDuplicates(["__key", "text"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
