@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.textops import byte_classes, mix, ngrams, slices, token_hashes
-from spendlens.session import stored
 
 WINDOW = 50
 #: The sketch has two rows of 2^bits counters. They stop at two, and their merged form takes a bit each: 64 MB at most.
@@ -32,6 +32,8 @@ BYTES_PER_COUNTER = 32
 #: Bytes of a piece of the sketch that one task merges.
 PIECE = 1 << 16
 ROWS = 2
+#: Windows that one task compares at once, about 100 MB.
+LOT = 2_000_000
 
 
 def sketch_bits(text_bytes: int) -> int:
@@ -115,29 +117,35 @@ def repeated_counters(docs: DataFrame, text_col: str, size: int, bits: int) -> n
     return out.reshape(ROWS, -1)
 
 
-def suspect_windows(docs: DataFrame, id_col: str, text_col: str, size: int, sketch: np.ndarray) -> DataFrame:
-    """``id, version, h1, h2, at`` of every window that the sketch counts twice or more.
+def _lots(batches, size: int, sketch: np.ndarray):
+    """Windows that the sketch counts twice or more, in lots: ``(ids, versions, row, at, h1, h2, later)``.
 
-    ``at`` is the number of its first word. ``version`` tells texts under one id apart.
+    ``row`` is the number of the window's text in ``ids`` and ``versions``, ``at`` that of its
+    first word. ``later`` is true where a text of the same lot with a smaller id has the window too.
     """
     bits = (sketch.shape[1] * 8 - 1).bit_length()
-
-    def run(batches):
-        for batch in batches:
-            for first, data, bounds in slices(batch[1]):
-                hashes, at, owner, groups = windows(data, bounds, size)
-                maybe = np.ones(len(groups), bool)
-                for row, k in enumerate(counters(groups, bits)):
-                    maybe &= (sketch[row][k >> 3] >> (k & 7).astype(np.uint8)) & 1 > 0
-                hashes = hashes[maybe]
-                yield pa.RecordBatch.from_arrays([
-                    *(batch[c].take(pa.array(first + owner[maybe])) for c in (0, 2)), pa.array(hashes.view(np.int64)),
-                    pa.array((mix(hashes ^ groups[maybe]) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    pa.array(at[maybe].astype(np.int32))], ["id", "version", "h1", "h2", "at"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, F.hash(text_col))
-            .mapInArrow(run, "id %s, version int, h1 long, h2 int, at int" % kind))
+    for batch in batches:
+        rank = pc.rank(batch[0], tiebreaker="dense").to_numpy()
+        found, total = [], 0
+        for first, data, bounds in slices(batch[1]):
+            hashes, at, owner, groups = windows(data, bounds, size)
+            maybe = np.ones(len(groups), bool)
+            for row, k in enumerate(counters(groups, bits)):
+                maybe &= (sketch[row][k >> 3] >> (k & 7).astype(np.uint8)) & 1 > 0
+            hashes, groups = hashes[maybe], groups[maybe]
+            found.append((first + owner[maybe], at[maybe].astype(np.int32), hashes.view(np.int64),
+                          (mix(hashes ^ groups) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+            total += len(hashes)
+            if total < LOT and first + len(bounds) - 1 < len(batch):
+                continue
+            row, at, h1, h2 = map(np.concatenate, zip(*found))
+            order = np.lexsort((rank[row], h2, h1))
+            row, at, h1, h2 = row[order], at[order], h1[order], h2[order]
+            new = np.ones(total, bool)
+            new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
+            least = rank[row[new]][np.cumsum(new) - 1] if total else rank[:0]
+            yield batch[0], batch[2], row, at, h1, h2, rank[row] > least
+            found, total = [], 0
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW) -> DataFrame:
@@ -147,13 +155,30 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     text_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     sketch = repeated_counters(docs, text_col, size, sketch_bits(text_bytes))
-    suspects = suspect_windows(docs, id_col, text_col, size, sketch)
-    # The earliest holder of each repeated window. It is read back for the join, so that a very common
-    # window can be split over several tasks at run time.
-    first = stored(suspects.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-                   .where("first_id < last_id").drop("last_id"))
-    later = suspects.join(first, ["h1", "h2"]).where("id > first_id")
-    return later.groupBy("id", "version").agg(F.collect_set("at").alias("starts"))
+
+    # Texts that one task holds together settle most windows between them. So a window found in a third
+    # of all texts leaves a task only once a lot, for the smallest id there.
+    def settled(batches):
+        for ids, versions, row, at, _, _, later in _lots(batches, size, sketch):
+            row, at = row[later], at[later]
+            order = np.argsort(row, kind="stable")
+            rows, heads = np.unique(row[order], return_index=True)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), versions.take(pa.array(rows)), pa.ListArray.from_arrays(
+                np.r_[heads, len(row)].astype(np.int32), at[order])], ["id", "version", "starts"])
+
+    def open_(batches):
+        for ids, versions, row, at, h1, h2, later in _lots(batches, size, sketch):
+            rows = pa.array(row[~later])
+            yield pa.RecordBatch.from_arrays([ids.take(rows), versions.take(rows), *(pa.array(x[~later]) for x in (at, h1, h2))],
+                                             ["id", "version", "at", "h1", "h2"])
+
+    texts = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, F.hash(text_col))
+    kind = "id %s, version int, " % docs.schema[id_col].dataType.simpleString()
+    first = F.min("id").over(Window.partitionBy("h1", "h2"))
+    later = (texts.mapInArrow(open_, kind + "at int, h1 long, h2 int").withColumn("first", first).where("id > first")
+             .groupBy("id", "version").agg(F.collect_list("at").alias("starts")))
+    return (later.unionByName(texts.mapInArrow(settled, kind + "starts array<int>"))
+            .groupBy("id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
 
 def _without(data: np.ndarray, bounds: np.ndarray, starts: pa.Array, size: int):

@@ -71,9 +71,19 @@ def test_sketch_passes_few_single_windows(spark, rows):
     texts = [" ".join("%x" % rng.getrandbits(24) for _ in range(300)) for _ in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(999, texts[7])], "doc_id long, text string").repartition(4)
     sketch = sd.repeated_counters(docs, "text", 50, 20)
-    found = sd.suspect_windows(docs, "doc_id", "text", 50, sketch).toPandas()
-    assert set(found[found.id == 999]["at"]) == set(range(251)) and (found.id == 7).sum() == 251
-    assert len(found) < 2 * 251 + 0.01 * 200 * 251
+    batch = pa.RecordBatch.from_pydict({"id": [*range(200), 999], "text": texts + [texts[7]], "version": [0] * 201})
+    (_, _, row, at, _, _, later), = sd._lots([batch], 50, sketch)
+    assert set(at[row == 200]) == set(range(251)) and (row == 7).sum() == 251
+    assert set(row[later]) == {200} and later.sum() == 251
+    assert len(row) < 2 * 251 + 0.01 * 200 * 251
+
+
+def test_lots_of_any_size_find_the_same(spark, rows, monkeypatch):
+    monkeypatch.setattr(sd, "LOT", 50)
+    monkeypatch.setattr("spendlens.llm.textops.SLICE_BYTES", 300)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = sd.without_repeats(docs, size=7).select("doc_id", "n_words", "n_removed", "text").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected(rows, 7), key=str)
 
 
 def test_empty_table(spark):
