@@ -43,11 +43,18 @@ def _unescape_role(role: Column) -> Column:
     return unescape(F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%")))
 
 
+def _head(role: Column) -> Column:
+    return F.concat(F.lit(START), _escape_role(role), F.lit("\n"))
+
+
 def placed_turns(turns: DataFrame, tokens=count_tokens) -> DataFrame:
-    """Turns with ``pos`` in their conversation and ``start``, the tokens before them."""
+    """Turns with ``pos`` in their conversation and ``start``, the tokens before them.
+
+    Tokens are those of the whole message, marks and escapes included.
+    """
     t = turns.select(F.struct("conv_id").alias("c"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                      F.coalesce("text", F.lit("")).alias("text"))
-    t = (t.withColumn("tokens", tokens(F.col("text")).cast("long"))
+    t = (t.withColumn("tokens", tokens(F.concat(_head(F.col("role")), escape(F.col("text")), F.lit(END))).cast("long"))
          .withColumn("block", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(2 ** 62)))))
     by_block = Window.partitionBy("c").orderBy("block")
     sums = t.groupBy("c", "block").agg(F.sum("tokens").alias("t"), F.count("*").alias("n")).select(
@@ -101,7 +108,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     Returns ``conv_id, first_turn`` (place of the window's first new turn),
     ``text``, ``n_context`` (repeated turns at its start) and ``loss_spans``
     (``start`` and ``length`` in code points of ``text``). A window holds at most
-    ``budget`` tokens unless one turn or the system turn is longer by itself.
+    ``budget`` tokens, those of the marks included, unless one turn or the system turn is
+    longer by itself. Texts of any length stay whole.
 
     Turns are never cut or dropped. Null texts and roles are empty; turns without
     a number come first; turns with the same number are ordered by role and text
@@ -110,7 +118,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than budget")
     rows = windowed_turns(placed_turns(turns, tokens), budget, history)
-    head = F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n"))
+    head = _head(F.col("role"))
     body = escape(F.col("text"))
     message = F.struct("pos", "context", ((F.col("role") == "assistant") & ~F.col("context")).alias("loss"),
                        F.length(head).alias("head"), F.length(body).alias("body"),

@@ -19,7 +19,6 @@ from spendlens.llm.training import in_order, sample_texts
 BITS = 16
 MAX_TRAINING_ROWS = 10_000
 ITERATIONS = 8
-MAX_LANGUAGES = 3
 #: Log likelihood that a further language must add, per logarithm of the word count.
 PENALTY = 3.0
 UNKNOWN = "und"
@@ -27,11 +26,16 @@ RESULT = "struct<lang:string, score:double, languages:array<struct<lang:string,
 
 
 def grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed three-byte grams of the letters, where each word starts among them, and its text."""
+    """Hashed three-byte grams of the letters, where each word starts among them, and its text.
+
+    A gram at either end of a text holds nothing of the text beside it.
+    """
     letter = (byte_classes("letters")[data] > 0) & ((data < 48) | (data > 57))
     clean = np.where(letter, data, 0).astype(np.uint32)
     clean[1:][clean[:-1] == 0xC3] |= 0x20  # capitals of Latin-1 in UTF-8
     before, after = np.roll(clean, 1), np.roll(clean, -1)
+    edges = bounds[bounds < len(data)]
+    before[edges] = after[edges - 1] = 0
     at = np.flatnonzero(clean)
     code = ((before[at] << np.uint32(16)) | (clean[at] << np.uint32(8)) | after[at]) * np.uint32(0x9E3779B1)
     text_start = np.zeros(len(data) + 1, bool)
@@ -86,7 +90,7 @@ def mixtures(tables: np.ndarray, data: np.ndarray, bounds: np.ndarray):
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     best = np.full(len(heads), -np.inf)
     chosen = np.zeros_like(share)
-    for k in range(1, min(MAX_LANGUAGES, len(tables)) + 1):
+    for k in range(1, len(tables) + 1):
         part = np.where(rank < k, share, 0)
         part /= part.sum(1, keepdims=True)
         fit_k = np.add.reduceat(np.log((p * np.repeat(part, n, axis=0)).sum(1) + 1e-12), heads)

@@ -61,13 +61,14 @@ def is_dropped(dropped: Column, pos: Column) -> Column:
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the dropped lines taken out, plus ``n_lines`` and ``n_dropped``."""
-    marked = docs.join(bitmaps.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id"), "left").drop("__id")
+    """``docs`` with the dropped lines taken out, plus ``n_lines`` and ``n_dropped``, which replace columns of that name."""
+    own = bitmaps.select(F.col("id").alias("__id"), F.col("dropped").alias("__dropped"))
+    marked = docs.join(own, F.col(id_col) == F.col("__id"), "left").drop("__id")
     lines = lines_of(F.col(text_col))
-    kept = F.filter(lines, lambda line, pos: ~is_dropped(F.col("dropped"), pos))
-    n_dropped = F.aggregate(F.map_values("dropped"), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    kept = F.filter(lines, lambda line, pos: ~is_dropped(F.col("__dropped"), pos))
+    n_dropped = F.aggregate(F.map_values("__dropped"), F.lit(0), lambda n, bits: n + F.bit_count(bits))
     return (marked.withColumn("n_lines", F.size(lines).cast("long"))
             .withColumn("n_dropped", F.coalesce(n_dropped, F.lit(0)).cast("long"))
-            .withColumn(text_col, F.when(F.col("dropped").isNull(), F.coalesce(F.col(text_col), F.lit("")))
+            .withColumn(text_col, F.when(F.col("__dropped").isNull(), F.coalesce(F.col(text_col), F.lit("")))
                         .otherwise(F.array_join(kept, "\n")))
-            .drop("dropped"))
+            .drop("__dropped"))

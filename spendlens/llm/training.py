@@ -28,8 +28,8 @@ def sample_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int,
     known = (labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("__id"), F.col(label).alias("label"), turn.alias("turn")))
     chosen = smallest_hashes(known, "turn", max_rows)
-    return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(
-        "turn", "label", F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text"))
+    return texts.join(F.broadcast(chosen), "__id").select("turn", "label", "text")
 
 
 def in_order(sample: DataFrame) -> DataFrame:

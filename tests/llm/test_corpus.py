@@ -129,12 +129,15 @@ def test_conversations_read_back(spark, budget, history):
         assert (rows[conv].loss_chars, rows[conv].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
-def test_windows_keep_the_budget_and_the_system_turn(spark):
-    turns = [(1, 0, "system", "Be brief.")] + [(1, k, "user", "word " * 5) for k in range(1, 40)]
+@pytest.mark.parametrize("words_per_turn", [1, 5])
+def test_windows_keep_the_budget_and_the_system_turn(spark, words_per_turn):
+    turns = [(1, 0, "system", "Be brief.")] + [(1, k, "user", "<| " * (k % 7 == 0) + "word " * words_per_turn)
+                                               for k in range(1, 200)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    rows = chat_format.format_conversations(df, budget=40, history=10).collect()
-    assert len(rows) > 3
-    assert all(r.text.startswith("<|im_start|>system\nBe brief.") and r.text.count("word") <= 37 for r in rows)
+    windows = chat_format.format_conversations(df, budget=200, history=50)
+    rows = windows.withColumn("tokens", chat_format.count_tokens(F.col("text"))).collect()
+    assert len(rows) > 10 and max(r.tokens for r in rows) <= 200 < 2 * sorted(r.tokens for r in rows)[len(rows) // 2]
+    assert all(r.text.startswith("<|im_start|>system\nBe brief.") for r in rows)
     assert all(r.n_context > 1 for r in rows if r.first_turn > 0)
 
 
@@ -163,6 +166,49 @@ def test_language_of_held_out_and_mixed_texts(spark):
     assert {x.lang for x in found[102].languages} == {"aa", "öö"}
 
 
+def test_language_depends_on_the_text_alone_and_all_languages_count(spark):
+    rng = random.Random(6)
+    letters = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "abef"}
+    text = lambda name, n: " ".join("".join(rng.choices(letters[name], k=5)) for _ in range(n))
+    rows = [(i, text(name, 40), name) for i, name in enumerate(list(letters) * 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(df, df)
+    short = [text(name, 1)[:n] for name in letters for n in (1, 2, 3)] * 9
+    rng.shuffle(short)
+    texts = short + [" ".join(text(name, 60) for name in list(letters)[:4])]
+
+    def found(rows):
+        out = spark.createDataFrame([(t,) for t in rows], "t string").coalesce(1).select(
+            "t", language.identify(F.col("t"), model).alias("x")).collect()
+        return {(r.t, r.x.lang, tuple(sorted(x.lang for x in r.x.languages))) for r in out}
+
+    together = found(texts)
+    assert together == found(texts[::-1]) and len(together) == len(set(texts))
+    assert next(x[2] for x in together if x[0] == texts[-1]) == ("aa", "bb", "cc", "dd")
+
+
+def test_further_columns_may_have_any_name(spark):
+    names = ["turn", "label", "dropped", "id", "text_crc32", "tokens", "domain", "n", "key", "digest"]
+    rng = random.Random(7)
+    rows = [(i, " ".join(words(rng, 30)) + "\nA line that is the same in all of them", i % 2, ["x", "y"][i % 2]) for i in range(60)]
+    plain = spark.createDataFrame(rows, "doc_id long, text string, quality int, lang string")
+    docs = plain.withColumns({c: F.lit("clash") for c in names})
+    labels = plain.select("doc_id", "quality", F.col("lang").alias("domain"))
+    jobs = {
+        "quality": lambda d: quality.fit(d, labels).tolist(),
+        "language": lambda d: {k: v.tolist() for k, v in language.fit(d, plain.select("doc_id", "lang")).items()},
+        "lines": lambda d: line_dedup.apply_bitmaps(d, line_dedup.drop_bitmaps(d)).select("doc_id", "text", "n_dropped").collect(),
+        "mix": lambda d: mixing.mix(d, labels, {"x": 0.5, "y": 0.5}).select("doc_id", "copies").collect(),
+        "take": lambda d: mixing.take(d, labels, {"x": 0.5, "y": 0.5}).select("doc_id").collect(),
+        "similar": lambda d: ngram_join.similar_texts(d).collect(), "exact": lambda d: exact_dedup.exact_duplicates(d).collect(),
+        "shards": lambda d: sharding.shard(d, ["doc_id"], 3).select("doc_id", "shard", "slot").collect(),
+        "benchmark": lambda d: decontaminate.benchmark_passages(d, plain.where("doc_id < 3").withColumnRenamed(
+            "doc_id", "item_id")).select("doc_id", "item_id").collect()}
+    for name, job in jobs.items():
+        want, got = job(plain), job(docs)
+        assert (sorted(got) == sorted(want)) if isinstance(want, list) else got == want, name
+
+
 def test_url_rules(spark):
     urls = [None, "x", "://", "http://A.com", "http://a.com/", "https://b.a.com/en/1?q=/x", "http://a-b.com/en/",
             "http://com/en/", "http://net/#a", "http://z.net/es/x", "http://a.com/en", "a://b://c", "http://b.a.com/x/en/"]
