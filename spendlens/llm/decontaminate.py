@@ -3,7 +3,9 @@
 Rare word trigrams of the benchmark items seed the search: an item's trigrams are
 ranked by how improbable their words are in the whole corpus, and the commonest
 are left out. Where a text holds a seed, the item is aligned with the words around
-it by Smith-Waterman, which tolerates replaced, added and missing words.
+it by Smith-Waterman, which tolerates replaced, added and missing words. Common words
+weigh less in it, so a phrase that anyone writes isn't a match. Items too short for a
+trigram match texts that consist of them.
 
 The benchmark is a stated query set. It is searched in blocks of bounded size, each
 of which is sent to all tasks, so texts are never shuffled or compared in pairs.
@@ -26,8 +28,8 @@ GRAM = 3
 #: Items searched at a time, and the bits of surprise at which a trigram always counts as rare.
 BLOCK_ITEMS = 10_000
 RARE_BITS = 30.0
-#: Least score of an alignment by the item's word count (a full copy has 1), and the matching words, less
-#: penalties, that are enough for an item of any length. Texts and items share up to 6 words by chance.
+#: Least score of an alignment by the item's weight (a full copy has 1), and the weight of matching words, less
+#: penalties, that is enough for an item of any length. A word of average or greater rarity weighs 1.
 THRESHOLD = 0.45
 RUN_WORDS = 8
 MISMATCH, GAP = 0.5, 0.5
@@ -72,35 +74,49 @@ def word_counts(docs: DataFrame, text_col: str, vocabulary: np.ndarray) -> tuple
     return counts[:-1], int(counts.sum())
 
 
-def rare_seeds(items: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray, total: int):
+def surprise(counts: np.ndarray, total: int) -> np.ndarray:
+    """Bits of surprise of words that occur so often among ``total``."""
+    return -np.log2((counts + 1) / (total + len(counts)))
+
+
+def word_weights(items: list[np.ndarray], vocabulary: np.ndarray, bits: np.ndarray) -> list[np.ndarray]:
+    """Each item word's bits by the average of all, 1 at most."""
+    own = [bits[np.searchsorted(vocabulary, words)] for words in items]
+    return [np.minimum(1, x / np.concatenate(own).mean()).astype(np.float32) for x in own]
+
+
+def rare_seeds(items: list[np.ndarray], vocabulary: np.ndarray, bits: np.ndarray, total: int):
     """Sorted trigram hashes with item and place: all very rare ones, and the rarest half of each item's.
 
     In a small corpus, one that its words would form less than once by chance is very rare.
     """
-    bits = -np.log2((counts + 1) / (total + len(counts)))
     rare = min(RARE_BITS, np.log2(total + 1))
     found = []
     for i, words in enumerate(items):
         grams, at = ngrams(words, np.zeros(len(words), np.int64), GRAM)
         if len(grams):
-            surprise = np.convolve(bits[np.searchsorted(vocabulary, words)], np.ones(GRAM), "valid")
-            keep = surprise >= min(rare, np.median(surprise))
+            own = np.convolve(bits[np.searchsorted(vocabulary, words)], np.ones(GRAM), "valid")
+            keep = own >= min(rare, np.median(own))
             found.append((grams[keep], np.full(keep.sum(), i), at[keep]))
     seeds, item, place = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.uint64),) * 3
     order = np.argsort(seeds, kind="stable")
     return seeds[order], item[order].astype(np.int64), place[order].astype(np.int64)
 
 
-def align(item: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best local alignment score of each row of ``item`` and ``window``, and the column where it ends."""
+def align(item: np.ndarray, weight: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best local alignment score of each row of ``item`` and ``window``, and the column where it ends.
+
+    ``weight`` is what each word of ``item`` adds if it matches; 0 for padding.
+    """
     across = GAP * np.arange(window.shape[1], dtype=np.float32)
     above = np.zeros(window.shape, np.float32)
     best, end = np.zeros(len(item), np.float32), np.zeros(len(item), np.int64)
     rows = np.arange(len(item))
     for i in range(item.shape[1]):
-        now = np.where(window == item[:, i:i + 1], np.float32(1), np.float32(-MISMATCH))
+        own = weight[:, i:i + 1]
+        now = np.where(window == item[:, i:i + 1], own, -MISMATCH * own).astype(np.float32)
         now[:, 1:] += above[:, :-1]
-        np.maximum(now, above - np.float32(GAP), out=now)
+        np.maximum(now, above - np.float32(GAP) * own, out=now)
         np.maximum(now, 0, out=now)
         above = np.maximum.accumulate(now + across, axis=1) - across
         column = above.argmax(1)
@@ -124,13 +140,21 @@ def _candidates(words, owner, seeds, item, place):
     return np.unique(found, axis=0)
 
 
-def find_passages(texts: pa.Array, items: list[np.ndarray], seeds, threshold: float,
+def find_passages(texts: pa.Array, items: list[np.ndarray], weights: list[np.ndarray], seeds, threshold: float,
                   run_words: float) -> dict[tuple[int, int], tuple]:
     """Best ``(score, last word)`` of each text and item that align at ``threshold`` or by ``run_words``, or more."""
     found: dict[tuple[int, int], tuple] = {}
     sizes = np.array([len(w) for w in items])
-    least = np.minimum(threshold, run_words / np.maximum(sizes, 1))
+    total = np.array([w.sum() for w in weights])
+    least = np.minimum(threshold, run_words / np.maximum(total, 1e-9))
+    short: dict[tuple, list[int]] = {}
+    for i in np.flatnonzero((sizes > 0) & (sizes < GRAM)):
+        short.setdefault(tuple(items[i]), []).append(int(i))
     for first, words, owner, n in _words(texts):
+        count = np.bincount(owner, minlength=n)
+        for text in np.flatnonzero((count > 0) & (count < GRAM)) if short else ():
+            for i in short.get(tuple(words[owner == text]), ()):
+                found[first + int(text), i] = 1.0, int(count[text]) - 1
         todo = _candidates(words, owner, *seeds) if len(seeds[0]) else np.empty((0, 3), np.int64)
         todo = todo[np.argsort(sizes[todo[:, 1]], kind="stable")]
         heads = np.searchsorted(owner, np.arange(n + 1))
@@ -139,14 +163,14 @@ def find_passages(texts: pa.Array, items: list[np.ndarray], seeds, threshold: fl
             cells = 2 * sizes[todo[:, 1]] ** 2 * np.arange(1, len(todo) + 1)
             part, todo = np.split(todo, [max(1, int(np.searchsorted(cells, 32 * CELLS)))])
             m = int(sizes[part[-1, 1]])
-            item = np.zeros((len(part), m), np.uint64)
+            item, weight = np.zeros((len(part), m), np.uint64), np.zeros((len(part), m), np.float32)
             for row, i in enumerate(part[:, 1]):
-                item[row, :sizes[i]] = items[i]
+                item[row, :sizes[i]], weight[row, :sizes[i]] = items[i], weights[i]
             at = part[:, 2:] - m // 2 + np.arange(2 * m + 8)
             inside = (at >= heads[part[:, 0]][:, None]) & (at < heads[part[:, 0] + 1][:, None])
             window = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(1))
-            score, end = align(item, window)
-            for (text, i, _), s, last in zip(part, score / sizes[part[:, 1]], at[np.arange(len(part)), end]):
+            score, end = align(item, weight, window)
+            for (text, i, _), s, last in zip(part, np.round(score / total[part[:, 1]], 4), at[np.arange(len(part)), end]):
                 if s >= least[i]:
                     key = (first + int(text), int(i))
                     found[key] = max(found.get(key, (0.0, 0)), (float(s), int(last - heads[text])))
@@ -159,10 +183,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """``id, item_id, score, last_word``: each text that holds a benchmark item, whole, edited or in part.
 
     ``score`` is 1 for a full copy, and ``last_word`` is where the best match ends,
-    counted in words from 0. A match counts from ``threshold`` on, or if it has ``run_words``
-    more matching words than penalties, so parts of long items are found too. Case and punctuation don't matter. Null and empty texts
-    hold nothing, and items of fewer than three words can't be found. Repeated rows
-    and items are reported each. Further columns are ignored.
+    counted in words from 0. A match counts from ``threshold`` on, or if its words
+    weigh ``run_words`` more than its penalties, so parts of long items are found too. Case
+    and punctuation don't matter. Null and empty texts hold nothing. An item of fewer than
+    three words is found only where it is the whole text. Repeated rows and items are
+    reported each. Texts of any length are searched as a whole. Further columns are ignored.
     """
     spark = docs.sparkSession
     schema = "%s %s, %s %s, score double, last_word long" % (
@@ -185,15 +210,17 @@ def _search(texts: DataFrame, block: list, schema: str, threshold: float, run_wo
     vocabulary = np.unique(np.concatenate(items))
     if not len(vocabulary):
         return texts.sparkSession.createDataFrame([], schema)
-    seeds = rare_seeds(items, vocabulary, *word_counts(texts, texts.columns[1], vocabulary))
-    sent = texts.sparkSession.sparkContext.broadcast((ids, items, seeds))
+    counts, total = word_counts(texts, texts.columns[1], vocabulary)
+    bits = surprise(counts, total)
+    weights, seeds = word_weights(items, vocabulary, bits), rare_seeds(items, vocabulary, bits, total)
+    sent = texts.sparkSession.sparkContext.broadcast((ids, items, weights, seeds))
 
     out = to_arrow_schema(texts.sparkSession.createDataFrame([], schema).schema)
 
     def run(batches):
-        ids, items, seeds = sent.value
+        ids, *search = sent.value
         for batch in batches:
-            found = find_passages(batch[1], items, seeds, threshold, run_words)
+            found = find_passages(batch[1], *search, threshold, run_words)
             rows = [(batch[0][t].as_py(), ids[i], *best) for (t, i), best in found.items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(out)], schema=out)
 

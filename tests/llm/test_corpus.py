@@ -297,6 +297,20 @@ def test_benchmark_passages_with_many_edits_or_in_part(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (3, 1)}
 
 
+def test_common_phrases_are_no_match_and_short_items_match_whole_texts(spark):
+    rng = random.Random(11)
+    common, rare = words(rng, 12), [w + "x" for w in words(rng, 4_000)]
+    phrase = common[:9]
+    text = lambda n: [rng.choice(common) if rng.random() < 0.5 else rng.choice(rare) for _ in range(n)]
+    items = [text(20) + phrase + text(20), text(40), ["two", "words"], ["One!"], ["a", "b"]]
+    rows = [text(30) + phrase + text(30) for _ in range(40)] + [text(30) + items[1][5:25] + text(9), ["Two", "words."], ["one"],
+                                                                ["two", "words", "more"]]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
+    found = decontaminate.benchmark_passages(docs, bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(40, 1), (41, 2), (42, 3)}
+
+
 def test_permutation_and_shards(spark):
     for n in (1, 2, 7, 1000):
         there = sharding.permute(np.arange(n), n, seed=3)
