@@ -275,8 +275,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     none and link with nothing. Rows that repeat an id keep a row each. Rows without an
     id link only through an equal text that has one. Further columns are ignored.
     """
-    sets = cut(profiles(docs, id_col, text_col, words, percent))
-    family = families(sets, percent)
+    # The keys take about as much room as the texts, so they are made anew where they are shuffled, not stored.
+    keyed = profiles(docs, id_col, text_col, words, percent)
+    sets = cut(keyed.drop("keys"))
+    family = families(keyed, percent)
     classes = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.max("n").alias("n"))
     links = cut(family_links(docs, classes.join(family, "digest"), id_col, text_col, words, percent))
     spread = components(links.where("blocks > 1").select(F.col("digest").alias("a"), F.col("linked").alias("b")))
