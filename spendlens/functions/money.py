@@ -75,6 +75,36 @@ def ratio_half_away(num: Column, den: Column, scale: int, frac_digits: int = 6)
     return F.when(den != 0, scaled)
 
 
+#: Digits of an amount that one step of :func:`share_half_away` takes, and how many steps hold any amount.
+_STEP_DIGITS, _STEPS = 6, 4
+
+
+def share_half_away(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` rounded half away from zero to 2 dp, exactly; null beyond ``MONEY`` or if ``whole`` is 0.
+
+    Takes :func:`raw_amount` values and sums of up to 100,000 of them. The product has too
+    many digits for a decimal, so it is divided in steps, as one does on paper: each takes
+    six digits of ``amount`` and carries the remainder on.
+    """
+    a, t, v = (_units(F.abs(c), 6) for c in (amount, part, whole))
+    base = 10 ** _STEP_DIGITS
+    digits = F.array(*[(_div(a, F.lit(base ** k).cast("decimal(38,0)")) % base if k else a % base).cast("decimal(38,0)")
+                       for k in reversed(range(_STEPS))])
+    divisor = (v * 10 ** 4).cast("decimal(38,0)")
+    zero = F.lit(0).cast("decimal(38,0)")
+
+    def step(state: Column, digit: Column) -> Column:
+        rest = (state["rest"] * base + digit * t).cast("decimal(38,0)")
+        return F.struct((state["cents"] * base + _div(rest, divisor)).cast("decimal(38,0)").alias("cents"),
+                        (rest % divisor).cast("decimal(38,0)").alias("rest"))
+
+    start = F.struct(zero.alias("cents"), zero.alias("rest"))
+    cents = F.aggregate(digits, start, step, lambda s: s["cents"] + F.when(s["rest"] * 2 >= divisor, 1).otherwise(0))
+    rough = F.abs(F.try_divide(amount.cast("double") * part.cast("double"), whole.cast("double")))
+    signed = cents * (F.signum(amount) * F.signum(part) * F.signum(whole)).cast("int")
+    return F.when(rough < MONEY_LIMIT, (signed / 100).try_cast(MONEY))
+
+
 def ratio_half_up(num: Column, den: Column, scale: int = 0, frac_digits: int = 6) -> Column:
     """``num / den`` rounded half toward positive infinity to ``scale`` dp, exactly.
 

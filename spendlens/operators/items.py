@@ -33,8 +33,13 @@ def accepted_orders(lines: DataFrame) -> DataFrame:
 
 
 def order_keys(lines: DataFrame) -> DataFrame:
-    """Accepted orders with their dense ``order_key``, by first appearance."""
-    return number_rows(accepted_orders(lines), ["first_row"], "order_key", start=0).drop("first_row")
+    """Accepted orders with their dense ``order_key``, by first appearance.
+
+    Numbering stores rows, so it gets an order's first row instead of its raw id.
+    """
+    orders = accepted_orders(lines)
+    numbers = number_rows(orders.select("first_row"), ["first_row"], "order_key", start=0)
+    return orders.join(numbers, "first_row").drop("first_row")
 
 
 def pseudonymize_orders(keys: DataFrame) -> DataFrame:
@@ -54,5 +59,6 @@ def keyed_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 def build_items(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """Stored ``items``: one row per accepted line, numbered by ``export_row``."""
-    numbered = number_rows(keyed_lines(lines, keys), ["export_row"], "item_id")
+    keyed = keyed_lines(lines, keys).select("export_row", *[c for c in ITEM_COLUMNS if c != "item_id"])
+    numbered = number_rows(keyed, ["export_row"], "item_id")
     return numbered.select(*ITEM_COLUMNS)

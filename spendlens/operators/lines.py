@@ -71,30 +71,36 @@ def accepted_lines(order_history: DataFrame, rules: DataFrame | list[Rule],
                    zone: str = DEFAULT_ZONE, raw: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned accepted lines, one per distinct ``export_row``.
 
+    Copies of a line (same ``export_row``) are identical, so one of each stays, and
+    columns that a report doesn't use are never read.
+    """
+    return clean_lines(order_history, rules, zone, raw).dropDuplicates(["export_row"])
+
+
+def clean_lines(order_history: DataFrame, rules: DataFrame | list[Rule],
+                zone: str = DEFAULT_ZONE, raw: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines with their cleaned values, copies included; also works on a stream.
+
     A line is accepted when its status is exactly ``Closed`` and its order date
-    is a valid ISO-8601 instant. Copies of a line (same ``export_row``) are
-    identical, so one of each stays, and columns that a report doesn't use are
-    never read. The raw order id is kept for keying and is never stored. ``raw``
-    names further columns to keep as they are.
+    is a valid ISO-8601 instant. The raw order id is kept for keying and is never
+    stored. ``raw`` names further columns to keep as they are.
     """
     ts = t.parse_instant(F.col("order_date"))
     rule_list = _rules(rules)
-    cleaned = (order_history
-               .filter((F.col("order_status") == F.lit(CLOSED))
-                       & F.col("order_date").rlike(t.ISO_INSTANT))
-               .select(
-                   "export_row", "account_id", "order_id",
-                   ts.alias("ts"),
-                   t.local_date(ts, zone).alias("date"),
-                   t.local_hour(ts, zone).alias("hour"),
-                   m.money(F.col("total_amount")).alias("total"),
-                   m.raw_amount(F.col("total_amount")).alias("raw_total"),
-                   m.quantity(F.col("original_quantity")).alias("quantity"),
-                   category_expr(F.col("product_name"), rule_list).alias("category"),
-                   normalize_payment(F.col("payment_method_type")).alias("payment"),
-                   m.money(F.col("shipping_charge")).alias("shipping_charge"), *raw)
-               .filter(F.col("ts").isNotNull()))
-    return cleaned.dropDuplicates(["export_row"])
+    return (order_history
+            .filter((F.col("order_status") == F.lit(CLOSED)) & F.col("order_date").rlike(t.ISO_INSTANT))
+            .select(
+                "export_row", "account_id", "order_id",
+                ts.alias("ts"),
+                t.local_date(ts, zone).alias("date"),
+                t.local_hour(ts, zone).alias("hour"),
+                m.money(F.col("total_amount")).alias("total"),
+                m.raw_amount(F.col("total_amount")).alias("raw_total"),
+                m.quantity(F.col("original_quantity")).alias("quantity"),
+                category_expr(F.col("product_name"), rule_list).alias("category"),
+                normalize_payment(F.col("payment_method_type")).alias("payment"),
+                m.money(F.col("shipping_charge")).alias("shipping_charge"), *raw)
+            .filter(F.col("ts").isNotNull()))
 
 
 def cancelled_lines(order_history: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -1,7 +1,7 @@
 """Gap-free row numbers in a global order without a single-partition window.
 
 Rows are sorted into ranges whose limits Spark takes from the data, so the ranges are
-even whatever the values. The sorted rows are stored in the shared checkpoint folder.
+even whatever the values. The sorted rows are stored in the shared folder until the process ends.
 A row's number is the count of rows in earlier ranges plus its place in its own.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.session import cut
+from spendlens.session import stored
 
 #: ``monotonically_increasing_id`` holds the partition above this many bits, the place below them.
 PLACE_BITS = 33
@@ -21,7 +21,7 @@ def number_rows(df: DataFrame, order: list[str], out: str, start: int = 1) -> Da
 
     Ties get distinct numbers in an unspecified order, fixed once the rows are stored.
     """
-    rows = cut(df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
                .withColumn("__at", F.monotonically_increasing_id()))
     part = F.shiftright("__at", PLACE_BITS).alias("__part")
     counts = rows.groupBy(part).agg(F.count("*").alias("__n"))

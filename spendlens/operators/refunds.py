@@ -77,17 +77,9 @@ def capped_rows(deduped: DataFrame, keys: DataFrame) -> DataFrame:
                  .withColumn("capped", F.col("raw_refunded")
                              > F.col("order_total") + F.lit(CAP_TOLERANCE).cast("decimal(4,2)")))
     a, t, v = F.col("__a"), F.col("order_total"), F.col("raw_refunded")
-    # Exact below a billion; products of larger amounts exceed what a decimal holds.
-    rows = (deduped.join(per_order, ORDER)
-            .withColumn("__a", m.raw_amount(F.col("refund_amount")))
-            .withColumn("__small", F.greatest(F.abs(a), F.abs(t), F.abs(v)) < F.lit(10 ** 9))
-            .withColumn("__num", F.when(F.col("__small"), a.try_cast("decimal(18,6)") * t.try_cast("decimal(18,6)")))
-            .withColumn("__den", F.when(F.col("__small"), v))
-            .withColumn("__exact", m.ratio_half_away(F.col("__num"), F.col("__den"), 2, frac_digits=12)))
-    rough = F.round(F.try_divide(a.cast("double") * t.cast("double"), v.cast("double")), 2).try_cast(m.MONEY)
-    amount = F.when(F.col("capped"), F.coalesce("__exact", rough, F.lit(0))).otherwise(F.bround(a, 2))
-    return (rows.withColumn("amount", amount.try_cast(m.MONEY))
-            .drop("__a", "__small", "__num", "__den", "__exact"))
+    rows = deduped.join(per_order, ORDER).withColumn("__a", m.raw_amount(F.col("refund_amount")))
+    amount = F.when(F.col("capped"), F.coalesce(m.share_half_away(a, t, v), F.lit(0))).otherwise(F.bround(a, 2))
+    return rows.withColumn("amount", amount.try_cast(m.MONEY)).drop("__a")
 
 
 def orphan_rows(deduped: DataFrame, keys: DataFrame) -> DataFrame:

@@ -361,3 +361,17 @@ def stream_items_load(spark, folder):
                              DEFAULT_ZONE, files_per_batch=1)
     query.awaitTermination()
     return items_load.stored_items(spark, run + "/out")
+
+
+def stream_refund_reconciliation(spark, folder):
+    """Stream both exports into reconciled refunds and write those still without an order; returns the stored refunds."""
+    from spendlens.streaming import refund_reconciliation as rr
+
+    ss.prepare(spark)
+    run = work_dir(spark, scratch_name("refunds-stream"))
+    query = rr.start(spark, tb.table_path(spark, folder, tb.ORDER_HISTORY) + "*", tb.order_history(spark, folder).schema,
+                     tb.table_path(spark, folder, tb.REFUND_DETAILS) + "*", tb.refund_details(spark, folder).schema,
+                     run + "/out", run + "/checkpoint", DEFAULT_ZONE)
+    query.awaitTermination()
+    rr.waiting_refunds(spark, run + "/out").write.parquet(run + "/waiting")
+    return rr.stored_refunds(spark, run + "/out")

@@ -15,7 +15,7 @@ from spendlens import DEFAULT_ZONE
 from spendlens.functions.taxonomy import Rule
 from spendlens.operators.quality import check_constraints, load_summary
 from spendlens.plans.build import Built, Tables, build
-from spendlens.session import cut
+from spendlens.session import cut, scratch_folder
 from spendlens.sources import export_files as ef
 from spendlens.sources import warehouse as wh
 from spendlens.sources.exports import ORDER_EXPORT, REFUND_EXPORT
@@ -71,7 +71,14 @@ def load_csv_exports(spark: SparkSession, files: DataFrame, rules: DataFrame | l
     required headers has ``failed`` set and null figures; ``failed_exports`` beside the
     tables lists what it lacks. Other accounts load as usual.
     """
-    lines = cut(ef.read_lines(ef.choose_exports(files)))
+    with scratch_folder(spark) as scratch:
+        ef.read_lines(ef.choose_exports(files)).write.parquet(scratch + "/lines")
+        lines = spark.read.parquet(scratch + "/lines")
+        return _load_lines(spark, files, lines, rules, root, zone)
+
+
+def _load_lines(spark: SparkSession, files: DataFrame, lines: DataFrame, rules: DataFrame | list[Rule], root: str,
+                zone: str) -> DataFrame:
     problems = cut(ef.export_problems(files, lines))
     sound = lines.where("line > 0").join(problems, "account_id", "left_anti")
     # A line's place is its number: equal lines of an export all count.

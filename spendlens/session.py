@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,13 @@ def stored(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     fs.remove_own_at_exit(spark, path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one, deleted with all it holds when the block ends."""
+    path = "%s/scratch-%s" % (shared_folder(spark), uuid.uuid4().hex)
+    try:
+        yield path
+    finally:
+        fs.remove_own(spark, path)

@@ -34,7 +34,7 @@ from spendlens.sources import fs
 BATCH = "batch_id"
 
 
-def _prior(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+def prior_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """What earlier batches stored. They are complete; this batch's own folder may be a torn one."""
     earlier = [d for d in fs.list_dirs(spark, path) if d.startswith(BATCH + "=") and int(d.split("=")[1]) < batch_id]
     if not earlier:
@@ -42,7 +42,7 @@ def _prior(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(*["%s/%s" % (path, d) for d in earlier])
 
 
-def _next_value(prior_marks: DataFrame | None, column: str, first: int) -> int:
+def next_value(prior_marks: DataFrame | None, column: str, first: int) -> int:
     """One above the largest value any earlier batch stored (one tiny row per batch)."""
     if prior_marks is None:
         return first
@@ -56,9 +56,9 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: list[Rule],
     spark = batch.sparkSession
     items_path, keys_path, marks_path = (out_dir + "/" + n for n in ("items", "keys", "marks"))
     lines = ln.accepted_lines(batch, rules, zone)
-    prior_items = _prior(spark, items_path, batch_id)
-    prior_keys = _prior(spark, keys_path, batch_id)
-    prior_marks = _prior(spark, marks_path, batch_id)
+    prior_items = prior_batches(spark, items_path, batch_id)
+    prior_keys = prior_batches(spark, keys_path, batch_id)
+    prior_marks = prior_batches(spark, marks_path, batch_id)
 
     if prior_items is not None:
         # Only stored files whose rows may overlap the batch are read.
@@ -74,7 +74,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: list[Rule],
         known = prior_keys.select("account_id", "order_id", "order_key").join(
             orders.select("account_id", "order_id"), ["account_id", "order_id"])
         orders = orders.join(known.select("account_id", "order_id"), ["account_id", "order_id"], "left_anti")
-    key_start = _next_value(prior_marks, "max_order_key", 0)
+    key_start = next_value(prior_marks, "max_order_key", 0)
     new_keys = number_rows(orders, ["first_row"], "order_key", start=key_start) \
         .select("account_id", "order_id", "order_key")
     new_keys.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
@@ -83,7 +83,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: list[Rule],
     stored_new = spark.read.parquet("%s/%s=%d" % (keys_path, BATCH, batch_id))
     all_keys = stored_new if known is None else stored_new.unionByName(known, allowMissingColumns=True)
     keyed = it.keyed_lines(lines, all_keys.select("account_id", "order_id", "order_key"))
-    item_start = _next_value(prior_marks, "max_item_id", 1)
+    item_start = next_value(prior_marks, "max_item_id", 1)
     numbered = number_rows(keyed, ["export_row"], "item_id", start=item_start)
     numbered.select("export_row", *it.ITEM_COLUMNS).write.mode("overwrite").parquet(
         "%s/%s=%d" % (items_path, BATCH, batch_id))

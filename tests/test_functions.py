@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +77,22 @@ def rules(spark):
 ])
 def test_categories(spark, rules, name, label):
     assert one_col(spark, [name], lambda c: category_expr(c, rules)) == [label]
+
+
+def test_share_of_any_amount_is_exact(spark):
+    rng = random.Random(1)
+    amount = lambda e: Decimal(rng.randrange(-10 ** (e + 5), 10 ** (e + 6))) / 10 ** 6
+    rows = [tuple(amount(rng.choice([1, 3, 9, 10, 12, 15])) for _ in range(3)) for _ in range(500)]
+    rows += [(Decimal("0.05"), Decimal(-1), Decimal(2)), (Decimal(1), Decimal(1), Decimal(0)),
+             (Decimal(10 ** 16 - 1), Decimal(10 ** 16 - 1), Decimal("0.000001"))]
+    df = spark.createDataFrame(rows, "a decimal(38,6), t decimal(38,6), v decimal(38,6)")
+    for r in df.withColumn("share", m.share_half_away(F.col("a"), F.col("t"), F.col("v"))).collect():
+        cents = Fraction(r.a) * Fraction(r.t) / Fraction(r.v) * 100 if r.v else None
+        whole = None if cents is None else int(abs(cents) + Fraction(1, 2)) * (1 if cents > 0 else -1)
+        assert r.share == (None if whole is None or abs(whole) >= 10 ** 18 else Decimal(whole) / 100), r
+
+
+def test_an_instant_ends_with_its_text(spark):
+    texts = ["2024-01-01T00:00:00Z", "2024-01-01T00:00:00Z\n", "2024-01-01T00:00:00\n", "2024-01-01T00:00:00+05:30\r\n"]
+    df = spark.createDataFrame([(x,) for x in texts], "x string").select(t.parse_instant(F.col("x")).isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True, False, False, False]

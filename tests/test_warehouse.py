@@ -71,6 +71,17 @@ def test_unfinished_load_is_not_read(spark, root, rules):
     assert warehouse.latest_version(spark, root) > kept
 
 
+def test_no_raw_id_or_product_name_is_stored(spark, root, rules, monkeypatch):
+    monkeypatch.setattr("spendlens.session.shared_folder", lambda _: root + "/shared")
+    orders = golden.order_history(spark).withColumn("order_id", F.concat(F.lit("RAWID"), "order_id")).withColumn(
+        "product_name", F.concat("product_name", F.lit(" PRIVATE")))
+    refunds = golden.refund_details(spark).withColumn("order_id", F.concat(F.lit("RAWID"), "order_id"))
+    assert _load(spark, root + "/tables", rules, orders, refunds).first()["refunds"] > 0
+    files = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names]
+    assert any("/shared/" in f for f in files)
+    assert not [f for f in files if any(x in open(f, "rb").read() for x in (b"RAWID", b"PRIVATE"))]
+
+
 def test_violation_writes_nothing(spark, root, rules, monkeypatch):
     bad = spark.createDataFrame([("items_not_null", 1)], "rule string, violations long")
     monkeypatch.setattr(load, "check_constraints", lambda *a: bad)
