@@ -1,13 +1,14 @@
 """Per-request range analytics: KPIs, zero-filled series, profiles, streaks and personas.
 
 All metrics read :class:`RangeFacts`. Item and refund facts are first reduced to
-per-(account, date) summaries; a request's figures are sums of the summaries on
-its request days, so the work per request is bounded by the days in its range
-whatever the number of purchases. Distinct orders are counted exactly from
-two additive summaries: orders per day, and orders per pair of consecutive
-purchase days of the order. Within any interval of days an order's in-range
-days form one run, so (days in range) - (consecutive pairs in range) is 1 for
-an order with a line in range and 0 otherwise.
+per-(account, date) summaries. Sums over a range come from their running totals
+(:mod:`spendlens.operators.running`), so a request costs two rows however long its range.
+Metrics by label, and those that look at single days, read the request's days.
+
+Distinct orders are counted exactly from two additive summaries: orders per day, and
+orders per pair of consecutive purchase days of the order. Within any interval of days an
+order's in-range days form one run, so (days in range) - (consecutive pairs in range) is 1
+for an order with a line in range and 0 otherwise.
 
 Series are zero-filled from spines built per request (months, buckets, bands,
 weekdays, hours) and ratios are 0 on a zero divisor.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import money as m
 from spendlens.functions import times as t
 from spendlens.operators import ranges as rg
+from spendlens.operators import running as rn
 from spendlens.operators.reports import is_late
 
 MONDAY_FIRST = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -120,15 +122,25 @@ class RangeFacts:
         """Request days with purchases, with the day's summary."""
         return self.days.join(self.day_facts, ["account_id", "date"])
 
+    # --- sums over ranges ----------------------------------------------------
     @cached_property
-    def range_pairs(self) -> DataFrame:
-        """Consecutive purchase-day pairs of orders lying wholly inside each range."""
-        return (self.days.join(self.order_pairs, ["account_id", "date"])
-                .filter(F.col("next_date") <= F.col("range_end")))
-
-    @cached_property
-    def refund_request_days(self) -> DataFrame:
-        return self.days.join(self.refund_days, ["account_id", "date"])
+    def running_days(self) -> DataFrame:
+        """All daily figures in one table: of purchases, refunds, and of orders' consecutive purchase days."""
+        days = self.day_facts.withColumns({
+            "active_days": F.lit(1), "weekend_spend": F.when(weekday_index(F.col("date")) >= 5, F.col("spend"))})
+        parts = [self.refund_days, self.order_pairs.select("account_id", "date", F.col("pairs").alias("begun")),
+                 self.order_pairs.select("account_id", F.col("next_date").alias("date"), F.col("pairs").alias("ended"))]
+        for part in parts:
+            days = days.unionByName(part, allowMissingColumns=True)
+        return days
+
+    def range_figures(self, ranges: DataFrame, keys: list[str]) -> DataFrame:
+        """Per range (``account_id, range_start, range_end``), its ``keys``, the sums of all daily figures and ``orders``."""
+        sums = rn.range_sums(self.running_days, ranges, keys, before=("begun", "ended"))
+        spanning = rn.spanning_pairs(self.order_pairs, ranges, keys)
+        # Pairs that end inside the range, less those of them that began before it.
+        inside = F.col("ended") - (F.col("begun_before") - F.col("ended_before") - F.col("spanning"))
+        return sums.join(spanning, keys).withColumn("orders", F.col("day_orders") - inside)
 
     def per_request(self, agg: DataFrame, defaults: dict[str, Column]) -> DataFrame:
         """Every resolved request left-joined to ``agg`` with zero defaults."""
@@ -137,75 +149,65 @@ class RangeFacts:
             j = j.withColumn(name, F.coalesce(F.col(name), value))
         return j
 
+    # --- results that several metrics share -------------------------------------
+    @cached_property
+    def summary(self) -> DataFrame:
+        return range_summary(self)
+
+    @cached_property
+    def trend(self) -> DataFrame:
+        return monthly_trend(self)
+
+    @cached_property
+    def categories(self) -> DataFrame:
+        return category_breakdown(self)
+
     def bucketed(self, df: DataFrame, date_col: str = "date") -> DataFrame:
         """Add the request's trend ``bucket``: years when the range spans several, else months."""
         yearly = F.year("range_start") != F.year("range_end")
         d = F.col(date_col)
         return df.withColumn("bucket", F.when(yearly, t.year_text(d)).otherwise(t.month_text(d)))
 
+    def parts(self, months: Column, out: str, text: Column) -> DataFrame:
+        """Every request's range cut into calendar parts of so many ``months`` (1 or 12), each named by its first day.
+
+        Each part is a range of its own, with ``request_id`` and its name ``out``.
+        """
+        unit = lambda d: F.when(months == 12, F.trunc(d, "year")).otherwise(F.trunc(d, "month"))
+        count = (F.months_between(unit("range_end"), unit("range_start")) / months).cast("int")
+        first = F.transform(F.sequence(F.lit(0), count), lambda k: F.add_months(unit("range_start"), k * months))
+        each = self.resolved.withColumn("first", F.explode(first))
+        return each.select(
+            "request_id", "account_id", text.alias(out), F.greatest("range_start", "first").alias("range_start"),
+            F.least("range_end", F.date_sub(F.add_months("first", months), 1)).alias("range_end"))
+
     @cached_property
     def buckets(self) -> DataFrame:
-        """Bucket spine per request: every year, or every month, the range touches."""
-        r = self.resolved
+        """Trend buckets per request: every year, or every month, the range touches, as ranges."""
         yearly = F.year("range_start") != F.year("range_end")
-        years = F.transform(F.sequence(F.year("range_start"), F.year("range_end")),
-                            lambda y: F.lpad(y.cast("string"), 4, "0"))
-        months = F.transform(
-            F.sequence(F.trunc("range_start", "month"), F.trunc("range_end", "month"),
-                       F.expr("interval 1 month")),
-            lambda d: F.date_format(d, "yyyy-MM"))
-        return r.select("request_id", F.explode(F.when(yearly, years).otherwise(months)).alias("bucket"))
+        name = F.when(yearly, t.year_text(F.col("first"))).otherwise(t.month_text(F.col("first")))
+        return self.parts(F.when(yearly, 12).otherwise(1), "bucket", name)
 
     @cached_property
     def months(self) -> DataFrame:
-        """Month spine per request: ``request_id, month`` for every month of the range."""
-        seq = F.sequence(F.trunc("range_start", "month"), F.trunc("range_end", "month"),
-                         F.expr("interval 1 month"))
-        return self.resolved.select(
-            "request_id", F.explode(F.transform(seq, lambda d: F.date_format(d, "yyyy-MM"))).alias("month"))
+        """Every month of every request, as ranges."""
+        return self.parts(F.lit(1), "month", t.month_text(F.col("first")))
 
 
 # --- headline numbers ----------------------------------------------------------
 
-def _request_sums(f: RangeFacts) -> DataFrame:
-    return f.active_days.groupBy("request_id").agg(
-        F.sum("spend").alias("gross"), F.sum("lines").alias("items"),
-        F.sum("late").alias("late"), F.sum("shipping").alias("shipping"),
-        F.sum("free").alias("free"), F.sum("day_orders").alias("day_orders"),
-        F.count(F.lit(1)).alias("active_days"),
-        F.sum(F.when(weekday_index(F.col("date")) >= 5, F.col("spend"))).alias("weekend_spend"))
-
-
-def _request_pairs(f: RangeFacts) -> DataFrame:
-    return f.range_pairs.groupBy("request_id").agg(F.sum("pairs").alias("pairs"))
-
-
-def _request_refunds(f: RangeFacts) -> DataFrame:
-    return f.refund_request_days.groupBy("request_id").agg(
-        F.sum("refunded").alias("refunded"), F.sum("refund_rows").alias("refund_rows"),
-        F.sum("refunded_orders").alias("refunded_orders"))
-
-
 def range_summary(f: RangeFacts) -> DataFrame:
     """Every per-request scalar in one row per resolved request (zeros when empty)."""
-    zero = F.lit(0)
-    j = f.per_request(
-        _request_sums(f).join(_request_pairs(f), "request_id", "left")
-        .withColumn("orders", F.col("day_orders") - F.coalesce("pairs", F.lit(0)))
-        .join(_request_refunds(f), "request_id", "full"),
-        {"gross": zero.cast(m.MONEY), "items": zero.cast("bigint"), "late": zero.cast("bigint"),
-         "shipping": zero.cast(m.MONEY), "free": zero.cast("bigint"),
-         "active_days": zero.cast("bigint"), "weekend_spend": zero.cast(m.MONEY),
-         "orders": zero.cast("bigint"), "refunded": zero.cast(m.MONEY),
-         "refund_rows": zero.cast("bigint"), "refunded_orders": zero.cast("bigint")})
+    figures = f.range_figures(f.resolved, ["request_id"]).withColumnsRenamed({"spend": "gross", "lines": "items"})
     span = F.greatest(F.lit(1), F.datediff("range_end", "range_start") + 1)
     months = ((F.year("range_end") - F.year("range_start")) * 12
               + F.month("range_end") - F.month("range_start") + 1)
-    return j.withColumn("span_days", span.cast("int")).withColumn("n_months", months)
+    return (f.resolved.join(figures, "request_id")
+            .withColumn("span_days", span.cast("int")).withColumn("n_months", months))
 
 
 def range_kpis(f: RangeFacts) -> DataFrame:
-    s = range_summary(f)
+    s = f.summary
     return s.select(
         "request_id",
         F.col("gross").cast(m.MONEY).alias("gross"),
@@ -222,42 +224,21 @@ def cancelled_items(f: RangeFacts) -> DataFrame:
     """Per request: cancelled lines with a valid date inside the range (0 when none)."""
     if f.cancelled is None:
         return f.resolved.select("request_id", F.lit(0).cast("bigint").alias("cancelled"))
-    per_day = f.cancelled.groupBy("account_id", "date").agg(F.count(F.lit(1)).alias("n"))
-    extent = per_day.groupBy("account_id").agg(F.min("date").alias("min_date"),
-                                               F.max("date").alias("max_date"))
-    days = rg.request_days(f.resolved, extent)
-    agg = days.join(per_day, ["account_id", "date"]).groupBy("request_id").agg(
-        F.sum("n").alias("cancelled"))
-    return f.per_request(agg, {"cancelled": F.lit(0).cast("bigint")}).select(
-        "request_id", F.col("cancelled").cast("bigint"))
+    per_day = f.cancelled.groupBy("account_id", "date").agg(F.count(F.lit(1)).alias("cancelled"))
+    return rn.range_sums(per_day, f.resolved, ["request_id"]).select("request_id", F.col("cancelled").cast("bigint"))
 
 
 def monthly_trend(f: RangeFacts) -> DataFrame:
     """Per request and month of the range: spend and distinct orders (zero-filled)."""
-    month = t.month_text(F.col("date"))
-    spend = (f.active_days.groupBy("request_id", month.alias("month"))
-             .agg(F.sum("spend").alias("spend"), F.sum("day_orders").alias("day_orders")))
-    pairs = (f.range_pairs.filter(month == t.month_text(F.col("next_date")))
-             .groupBy("request_id", month.alias("month")).agg(F.sum("pairs").alias("pairs")))
-    j = (f.months.join(spend, ["request_id", "month"], "left")
-         .join(pairs, ["request_id", "month"], "left"))
-    return j.select("request_id", "month",
-                    F.coalesce("spend", F.lit(0)).cast(m.MONEY).alias("spend"),
-                    (F.coalesce("day_orders", F.lit(0)) - F.coalesce("pairs", F.lit(0)))
-                    .cast("bigint").alias("orders"))
+    return f.range_figures(f.months, ["request_id", "month"]).select(
+        "request_id", "month", F.col("spend").cast(m.MONEY), F.col("orders").cast("bigint"))
 
 
 def spend_vs_refund(f: RangeFacts) -> DataFrame:
     """Per request and bucket: spend by item date, refunds by order date (zero-filled)."""
-    spend = f.bucketed(f.active_days).groupBy("request_id", "bucket").agg(
-        F.sum("spend").alias("spend"))
-    refunded = f.bucketed(f.refund_request_days).groupBy("request_id", "bucket").agg(
-        F.sum("refunded").alias("refunded"))
-    j = (f.buckets.join(spend, ["request_id", "bucket"], "left")
-         .join(refunded, ["request_id", "bucket"], "left"))
-    return j.select("request_id", "bucket",
-                    F.coalesce("spend", F.lit(0)).cast(m.MONEY).alias("spend"),
-                    F.coalesce("refunded", F.lit(0)).cast(m.MONEY).alias("refunded"))
+    days = f.running_days.select("account_id", "date", "spend", "refunded")
+    return rn.range_sums(days, f.buckets, ["request_id", "bucket"]).select(
+        "request_id", "bucket", F.col("spend").cast(m.MONEY), F.col("refunded").cast(m.MONEY))
 
 
 # --- categories, payments, bands, weekdays, hours --------------------------------
@@ -280,51 +261,54 @@ def category_breakdown(f: RangeFacts) -> DataFrame:
 
 def category_trend(f: RangeFacts) -> DataFrame:
     """Per request, top-6 category and bucket: spend by item date (zero-filled)."""
-    top = category_breakdown(f).filter(F.col("rank") <= TOP_TREND_CATEGORIES).select(
+    top = f.categories.filter(F.col("rank") <= TOP_TREND_CATEGORIES).select(
         "request_id", "category")
     per_day = f.items.groupBy("account_id", "date", "category").agg(F.sum("total").alias("spend"))
     spend = (f.bucketed(_days_join(f, per_day)).join(top, ["request_id", "category"], "left_semi")
              .groupBy("request_id", "category", "bucket").agg(F.sum("spend").alias("spend")))
-    grid = top.join(f.buckets, "request_id")
+    grid = top.join(f.buckets.select("request_id", "bucket"), "request_id")
     return (grid.join(spend, ["request_id", "category", "bucket"], "left")
             .select("request_id", "category", "bucket",
                     F.coalesce("spend", F.lit(0)).cast(m.MONEY).alias("spend")))
 
 
+def _profile(f: RangeFacts, days: DataFrame, figures: int) -> DataFrame:
+    """``request_id, pos`` and ``n``: the range sums of the figures ``n0, n1, ...`` of ``days``, a row each."""
+    names = ["n%d" % k for k in range(figures)]
+    return rn.range_sums(days, f.resolved, ["request_id"]).select("request_id", F.posexplode(F.array(*names)).alias("pos", "n"))
+
+
+def _counts(f: RangeFacts, place: Column, places: int) -> DataFrame:
+    """Per shopper and day, the lines at each of ``places``."""
+    return f.items.withColumn("__place", place).groupBy("account_id", "date").agg(
+        *[F.count_if(F.col("__place") == k).alias("n%d" % k) for k in range(places)])
+
+
 def price_histogram(f: RangeFacts) -> DataFrame:
     """Per request: lines in the six dashboard bands, all present."""
-    per_day = (f.items.withColumn("band_index", _histogram_band(F.col("total")))
-               .filter(F.col("band_index").isNotNull())
-               .groupBy("account_id", "date", "band_index").agg(F.count(F.lit(1)).alias("n")))
-    g = _days_join(f, per_day).groupBy("request_id", "band_index").agg(F.sum("n").alias("items"))
-    spine = f.resolved.select("request_id", F.posexplode(
-        F.array(*[F.lit(label) for label, _, _ in HISTOGRAM_BANDS])).alias("band_index", "band"))
-    return (spine.join(g, ["request_id", "band_index"], "left")
-            .select("request_id", F.col("band_index").cast("int"), "band",
-                    F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
+    n = len(HISTOGRAM_BANDS)
+    labels = F.array(*[F.lit(label) for label, _, _ in HISTOGRAM_BANDS])
+    return _profile(f, _counts(f, _histogram_band(F.col("total")), n), n).select(
+        "request_id", F.col("pos").alias("band_index"), F.get(labels, F.col("pos")).alias("band"),
+        F.col("n").cast("bigint").alias("items"))
 
 
 def weekday_profile(f: RangeFacts) -> DataFrame:
     """Per request: spend and lines per weekday, Monday first, all seven present."""
-    g = (f.active_days.groupBy("request_id", weekday_index(F.col("date")).alias("weekday_index"))
-         .agg(F.sum("spend").alias("spend"), F.sum("lines").alias("items")))
-    spine = f.resolved.select("request_id", F.posexplode(
-        F.array(*[F.lit(d) for d in MONDAY_FIRST])).alias("weekday_index", "weekday"))
-    return (spine.join(g, ["request_id", "weekday_index"], "left")
-            .select("request_id", F.col("weekday_index").cast("int"), "weekday",
-                    F.coalesce("spend", F.lit(0)).cast(m.MONEY).alias("spend"),
-                    F.coalesce("items", F.lit(0)).cast("bigint").alias("items")))
+    on = lambda k, c: F.when(weekday_index(F.col("date")) == k, F.col(c))
+    days = f.day_facts.select("account_id", "date", *[on(k, "spend").alias("spend%d" % k) for k in range(7)],
+                              *[on(k, "lines").alias("lines%d" % k) for k in range(7)])
+    each = F.array(*[F.struct(F.lit(name).alias("weekday"), F.col("spend%d" % k).cast(m.MONEY).alias("spend"),
+                              F.col("lines%d" % k).cast("bigint").alias("items")) for k, name in enumerate(MONDAY_FIRST)])
+    return rn.range_sums(days, f.resolved, ["request_id"]).select(
+        "request_id", F.posexplode(each).alias("weekday_index", "day")).select("request_id", "weekday_index", "day.*")
 
 
 def hour_profile(f: RangeFacts) -> DataFrame:
     """Per request: lines per local hour, all 24 present, late hours flagged."""
-    per_day = f.items.groupBy("account_id", "date", "hour").agg(F.count(F.lit(1)).alias("n"))
-    g = _days_join(f, per_day).groupBy("request_id", "hour").agg(F.sum("n").alias("items"))
-    spine = f.resolved.select("request_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    return (spine.join(g, ["request_id", "hour"], "left")
-            .select("request_id", F.col("hour").cast("int"),
-                    F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
-                    F.col("hour").isin(*LATE_HOURS).alias("is_late")))
+    return _profile(f, _counts(f, F.col("hour"), 24), 24).select(
+        "request_id", F.col("pos").alias("hour"), F.col("n").cast("bigint").alias("items"),
+        F.col("pos").isin(*LATE_HOURS).alias("is_late"))
 
 
 def top_payment_methods(f: RangeFacts) -> DataFrame:
@@ -354,8 +338,7 @@ def top_refund_reasons(f: RangeFacts) -> DataFrame:
 
 def category_concentration(f: RangeFacts) -> DataFrame:
     """Per request with two or more categories: the top two and their share of spend."""
-    b = category_breakdown(f)
-    top2 = b.groupBy("request_id").agg(
+    top2 = f.categories.groupBy("request_id").agg(
         F.max(F.when(F.col("rank") == 1, F.col("category"))).alias("first"),
         F.max(F.when(F.col("rank") == 2, F.col("category"))).alias("second"),
         F.sum(F.when(F.col("rank") <= 2, F.col("spend"))).alias("top_spend"),
@@ -369,29 +352,29 @@ def category_concentration(f: RangeFacts) -> DataFrame:
 # --- scalar shares, streaks, cadence and personas --------------------------------
 
 def range_late_night_share(f: RangeFacts) -> DataFrame:
-    s = range_summary(f)
+    s = f.summary
     return s.select("request_id", m.pct(F.col("late"), F.col("items")).alias("late_pct"))
 
 
 def weekend_share(f: RangeFacts) -> DataFrame:
-    s = range_summary(f)
+    s = f.summary
     return s.select("request_id", m.pct(F.col("weekend_spend"), F.col("gross")).alias("weekend_pct"))
 
 
 def shipping_summary(f: RangeFacts) -> DataFrame:
-    s = range_summary(f)
+    s = f.summary
     return s.select("request_id", F.col("shipping").cast(m.MONEY).alias("shipping_paid"),
                     m.pct(F.col("free"), F.col("items")).alias("free_pct"))
 
 
 def refunded_orders(f: RangeFacts) -> DataFrame:
-    s = range_summary(f)
+    s = f.summary
     return s.select("request_id", F.col("refunded_orders").cast("bigint").alias("refunded_orders"),
                     F.col("orders").cast("bigint").alias("orders"))
 
 
 def shopping_cadence(f: RangeFacts) -> DataFrame:
-    s = range_summary(f)
+    s = f.summary
     return s.select("request_id", F.col("active_days").cast("int").alias("active_days"),
                     "span_days",
                     m.pct(F.col("active_days"), F.col("span_days")).alias("active_day_pct"),
@@ -431,8 +414,7 @@ def busiest_day(f: RangeFacts) -> DataFrame:
 
 def biggest_month(f: RangeFacts) -> DataFrame:
     """Per request: the month of the range with the highest spend, earliest on ties."""
-    trend = monthly_trend(f)
-    best = trend.groupBy("request_id").agg(
+    best = f.trend.groupBy("request_id").agg(
         F.max(F.struct(F.col("spend"),
                        (-F.unix_date(F.to_date(F.concat("month", F.lit("-01"))))).alias("neg"),
                        F.col("month"))).alias("b"))
@@ -453,7 +435,7 @@ def persona_labels(late: Column, refund: Column, active: Column) -> list[Column]
 
 def shopper_persona(f: RangeFacts) -> DataFrame:
     """Per request with in-range items: time and refund labels, title and frequency."""
-    s = range_summary(f).filter(F.col("items") > 0)
+    s = f.summary.filter(F.col("items") > 0)
     late = m.pct(F.col("late"), F.col("items"))
     refund = m.pct(F.col("refunded"), F.col("gross"))
     active = m.pct(F.col("active_days"), F.col("span_days"))
@@ -473,7 +455,7 @@ def kept_vs_refunded(f: RangeFacts) -> DataFrame:
 
 def behavior_insights(f: RangeFacts) -> DataFrame:
     """Per request with in-range items, one wide row of every insight-card figure."""
-    s = range_summary(f).filter(F.col("items") > 0)
+    s = f.summary.filter(F.col("items") > 0)
     late = m.pct(F.col("late"), F.col("items"))
     refund = m.pct(F.col("refunded"), F.col("gross"))
     active = m.pct(F.col("active_days"), F.col("span_days"))
