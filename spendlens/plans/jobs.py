@@ -18,6 +18,7 @@ from spendlens.operators import audits as au
 from spendlens.operators import behavior as bh
 from spendlens.operators import items as it
 from spendlens.operators import lines as ln
+from spendlens.operators import products as pr
 from spendlens.operators import ranges as rg
 from spendlens.operators import refunds as rf
 from spendlens.operators import reports as rp
@@ -260,6 +261,25 @@ def audit_category_rules(spark, folder):
     return au.rule_effects(names, rules)
 
 
+# --- products and privacy ---------------------------------------------------------
+
+def explain_spend_change(spark, folder):
+    return pr.explain_spend_change(pr.product_lines(_raw_orders(spark, folder)))
+
+
+def trace_refunded_products(spark, folder):
+    """Write the refund rows that pay back no line to a new shared folder; returns how often each product is returned."""
+    deduped = rf.dedupe_refund_batches(_raw_refunds(spark, folder))
+    traced, idle = pr.trace_refunds(pr.product_lines(_raw_orders(spark, folder)), deduped)
+    # Stored without the raw order id.
+    idle.drop("order_id").write.parquet(work_dir(spark, scratch_name("untraced-refunds")))
+    return pr.returned_products(traced)
+
+
+def measure_reidentification(spark, folder):
+    return pr.measure_reidentification(_plain(spark, folder).items)
+
+
 # --- extract ------------------------------------------------------------------
 
 def dictionary_codes(spark, folder):

@@ -614,6 +614,43 @@ FROM pats p LEFT JOIN hits h ON regexp_matches(h.name, p.pat) GROUP BY ALL
 """.replace("{pat}", _TRIGGER_PATTERN)).replace("\n\n, named", ",\nnamed")
 
 
+_ASINS = "coded AS (SELECT l.*, coalesce(o.asin, '') AS asin FROM lines l JOIN (SELECT DISTINCT export_row, asin FROM order_history) o USING (export_row))"
+
+EXPLAIN_SPEND_CHANGE_SQL = _with("""
+, {asins},
+sums AS (SELECT account_id, asin, year(date) AS y, count(*) AS n, sum(total) AS s FROM coded GROUP BY ALL),
+years AS (SELECT account_id, unnest(range(min(y) + 1, max(y) + 1)) AS y FROM sums GROUP BY account_id),
+pairs AS (
+  SELECT y.account_id, y.y, coalesce(b.n, 0) AS m, coalesce(a.n, 0) AS n, coalesce(b.s, 0) AS now, coalesce(a.s, 0) AS before
+  FROM years y JOIN (SELECT DISTINCT account_id, asin FROM sums) p USING (account_id)
+  LEFT JOIN sums b ON b.account_id = y.account_id AND b.asin = p.asin AND b.y = y.y
+  LEFT JOIN sums a ON a.account_id = y.account_id AND a.asin = p.asin AND a.y = y.y - 1)
+SELECT account_id, CAST(y AS VARCHAR) AS year, sum(now) AS spend, sum(now) - sum(before) AS change,
+       coalesce(sum(now) FILTER (n = 0), 0) AS new_products, coalesce(-sum(before) FILTER (m = 0), 0) AS dropped_products,
+       coalesce(sum((m - n) * (now::DOUBLE / m + before::DOUBLE / n) / 2) FILTER (m > 0 AND n > 0), 0) AS more_often,
+       coalesce(sum((now::DOUBLE / m - before::DOUBLE / n) * (n + m) / 2) FILTER (m > 0 AND n > 0), 0) AS dearer
+FROM pairs GROUP BY account_id, y""".format(asins=_ASINS)).replace("\n\n, coded", ",\ncoded")
+
+TRACE_REFUNDED_PRODUCTS_SQL = _with("""
+, {asins},
+paid AS (SELECT account_id, order_id, {amount} AS amount, count(*) AS k FROM deduped GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY account_id, order_id, total ORDER BY export_row) AS nth FROM coded),
+marked AS (SELECT r.*, r.total > 0 AND r.nth <= coalesce(p.k, 0) AS back FROM ranked r
+           LEFT JOIN paid p ON p.account_id = r.account_id AND p.order_id = r.order_id AND p.amount = r.total)
+SELECT asin, count(*) AS items, count(*) FILTER (back) AS returned, sum(total) AS spend,
+       coalesce(sum(total) FILTER (back), 0) AS refunded, 100.0 * count(*) FILTER (back) / count(*) AS return_pct
+FROM marked GROUP BY asin""".format(asins=_ASINS, amount=_money("refund_amount"))).replace("\n\n, coded", ",\ncoded")
+
+MEASURE_REIDENTIFICATION_SQL = _with("""
+, shown AS (
+  SELECT account_id, 'day' AS detail, CAST(date AS VARCHAR) AS seen, total AS money FROM items
+  UNION ALL SELECT account_id, 'month', strftime(date, '%Y-%m'), total FROM items
+  UNION ALL SELECT account_id, 'month_10', strftime(date, '%Y-%m'), floor(total / 10) * 10 FROM items),
+crowds AS (SELECT detail, seen, money, count(DISTINCT account_id) AS crowd FROM shown GROUP BY ALL)
+SELECT account_id, detail, count(*) AS items, count(*) FILTER (crowd = 1) AS singled_out, min(crowd) AS crowd
+FROM shown JOIN crowds USING (detail, seen, money) GROUP BY account_id, detail""").replace("\n\n, shown", ",\nshown")
+
+
 def statements() -> dict[str, str]:
     """Job name to reference SQL, for every job whose result SQL can state."""
     out = {}

@@ -16,7 +16,8 @@ STATEMENTS = statements()
 ODD = ("build_items", "build_orders", "build_refunds", "cap_refunds", "fill_refund_defaults", "load_summary",
        "range_kpis", "monthly_trend", "category_trend", "top_payment_methods", "longest_streak",
        "persona_census", "dictionary_codes", "orphan_refunds", "refund_overstatement", "compare_shoppers",
-       "refund_maturity", "audit_export_quality", "audit_category_rules")
+       "refund_maturity", "audit_export_quality", "audit_category_rules", "explain_spend_change",
+       "trace_refunded_products", "measure_reidentification")
 
 
 def _con(folder):
