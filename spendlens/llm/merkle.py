@@ -22,6 +22,8 @@ FAN_BITS, LEVELS = 3, 3
 FAN_OUT, BLOCK = 1 << FAN_BITS, 1 << FAN_BITS * LEVELS
 #: Hex digits of a digest.
 WIDTH = 64
+#: Groups of which the sizes are sent to all tasks, at most a few MB; those of more groups are joined by a shuffle.
+SENT_GROUPS = 50_000
 
 
 def digest(*columns: str | Column) -> Column:
@@ -130,7 +132,9 @@ def proofs(docs: DataFrame, columns: list[str], group_col: str = "lang", id_col:
     rows = docs.select(group.alias("group"), F.col(id_col).alias("id"), digest(*columns).alias("digest"),
                        *[F.col(c).alias(k) for c, k in zip(keep, kept)])
     numbered = number_rows(rows, ["group", "id", "digest"], "at", start=0)
-    sizes = numbered.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    sizes = cut(numbered.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n")))
+    # Most rows may belong to one group, so they shouldn't be dealt by group.
+    sizes = F.broadcast(sizes) if sizes.count() <= SENT_GROUPS else sizes
     leaves = numbered.join(sizes, "group").withColumn("place", F.col("at") - F.col("first"))
     trees = _climb(leaves, ["id", *kept])
 
