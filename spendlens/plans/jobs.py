@@ -22,6 +22,7 @@ from spendlens.operators import products as pr
 from spendlens.operators import ranges as rg
 from spendlens.operators import refunds as rf
 from spendlens.operators import reports as rp
+from spendlens.operators import suggestions as sg
 from spendlens.operators.quality import check_constraints as _check_constraints
 from spendlens.operators.quality import load_summary as _load_summary
 from spendlens.plans import load as ld
@@ -276,6 +277,11 @@ def trace_refunded_products(spark, folder):
     return pr.returned_products(traced)
 
 
+def suggest_categories(spark, folder):
+    """Suggest a category for every product name that no rule knows, and for those held out to measure suggestions."""
+    return sg.suggest_categories(ss.stored(categorize_products(spark, folder)))
+
+
 def measure_reidentification(spark, folder):
     return pr.measure_reidentification(_plain(spark, folder).items)
 
