@@ -3,8 +3,8 @@
 1. Every text becomes the set of its n-gram hashes. Texts with equal sets are one class.
 2. Similar sets share several of their smallest hashes. Only these are counted, and a
    class with too few that occur elsewhere can't have a partner (nearly all of them).
-3. The others fall into families: similar classes always share one of their rarest
-   shared hashes, so each pair worth comparing is within one family.
+3. The others are put into families, so that similar classes always share one: classes with
+   much in common form one, and each of their rarest hashes found outside it leads to another.
 4. Each family is joined through a signature tree. Its nodes hold the combined bitmaps
    of their sets and the range of set sizes. Two nodes are compared from the root down
    and dropped as soon as the greatest possible overlap is too small. Large families
@@ -88,21 +88,46 @@ def profiles(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     return docs.select(id_col, text_col).mapInArrow(run, "id %s, n long, digest long, keys array<long>" % kind)
 
 
-def families(sets: DataFrame, percent: int) -> DataFrame:
-    """``digest, family`` of the classes that may have a partner; similar classes share a family."""
+def _shared_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """``digest, n, least, shared`` of the classes with enough keys that occur elsewhere.
+
+    ``shared`` holds those keys, each with its frequency and the least digest that has it.
+    Similar classes have ``least`` of them or more in common, counted by either one.
+    """
     keys = sets.where("n > 0").select("digest", "n", F.explode("keys").alias("key"))
-    shared = (keys.groupBy("key").agg(F.count("*").alias("df"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-              .where("low < high").select("key", "df"))
-    own = keys.join(shared, "key").groupBy("digest").agg(
-        F.max("n").alias("n"), F.collect_set(F.struct("df", "key")).alias("shared"))
-    least = F.greatest(F.lit(1), F.expr("((n * %d + 99) div 100) div %d" % (percent, SPARE)))
-    rarest = F.slice(F.array_sort("shared"), F.lit(1), (F.size("shared") - F.col("least") + 1).cast("int"))
-    routes = cut(own.withColumn("least", least).where(F.size("shared") >= F.col("least"))
-                 .select("digest", F.explode(F.transform(rarest, lambda x: x["key"])).alias("key")))
-    roots = (routes.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
+    known = (keys.groupBy("key").agg(F.count("*").alias("df"), F.min("digest").alias("low"), F.max("digest").alias("high"))
              .where("low < high").drop("high"))
-    edges = routes.join(roots, "key").where("digest <> low").select(F.col("digest").alias("a"), F.col("low").alias("b"))
-    return components(edges).select(F.col("node").alias("digest"), F.col("component").alias("family"))
+    own = keys.join(known, "key").groupBy("digest").agg(
+        F.max("n").alias("n"), F.collect_set(F.struct("df", "key", "low")).alias("shared"))
+    least = F.greatest(F.lit(1), F.expr("((n * %d + 99) div 100) div %d" % (percent, SPARE)))
+    return own.withColumn("least", least).where(F.size("shared") >= F.col("least"))
+
+
+def families(sets: DataFrame, percent: int) -> DataFrame:
+    """``digest, family`` of the classes that may have a partner; similar classes share at least one family.
+
+    Classes that have half of their keys in common with one other class form a family with it, so
+    a group of near copies is compared in one place. A class is in further families only for the keys
+    that lead out of its own, and only if these are enough for a partner there. A sentence that many
+    texts share therefore doesn't merge their families.
+    """
+    own = cut(_shared_keys(sets, percent))
+    keys = own.select("digest", "n", F.explode("shared").alias("k")).select("digest", "n", "k.*")
+    close = (keys.groupBy("digest", "low").agg(F.count("*").alias("common"), F.max("n").alias("n"))
+             .where("digest <> low").where(F.col("common") * 200 >= F.col("n") * (100 - percent)))
+    near = components(close.select(F.col("digest").alias("a"), F.col("low").alias("b"))).select(
+        F.col("node").alias("digest"), F.col("component").alias("family"))
+    placed = own.join(near, "digest", "left").withColumn("family", F.coalesce("family", "digest"))
+    out = placed.select("digest", "family", "least", F.explode("shared").alias("k")).select(
+        "digest", "family", "least", "k.df", "k.key")
+    # Keys that lead to the same two families mostly lead to the same classes, which are then joined once.
+    bridges = (out.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+               .where("low < high").select("key", F.xxhash64("low", "high").alias("bridge")))
+    rarest = (out.join(bridges, "key").groupBy("digest").agg(
+        F.max("least").alias("least"), F.array_sort(F.collect_list(F.struct("df", "key", "bridge"))).alias("ways"))
+        .where(F.size("ways") >= F.col("least"))
+        .select("digest", F.slice("ways", F.lit(1), (F.size("ways") - F.col("least") + 1).cast("int")).alias("ways")))
+    return near.unionByName(rarest.select("digest", F.explode(F.array_distinct("ways.bridge")).alias("family")))
 
 
 class Links:
@@ -219,20 +244,20 @@ def connect(blocks: list[tuple[np.ndarray, list[np.ndarray]]], percent: int) ->
 
 
 def family_links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """``digest, linked, blocks``: joins each family's texts, block by block.
+    """``digest, linked``: joins each family's texts, block by block.
 
-    ``members`` has one document per class: ``id, digest, n, family``.
+    ``members`` has one document per class and family: ``id, digest, n, family``.
     """
     size = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_HASHES).cast("int").alias("blocks"))
     placed = members.join(size, "family").withColumn("block", F.pmod(F.hash("digest"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(placed, "id")
-    tasks = (texts.select("digest", "text", "family", "blocks", "block", other.alias("other"))
-             .select("digest", "text", "family", "blocks", "block", F.least("block", "other").alias("i"),
+    tasks = (texts.select("digest", "text", "family", "block", other.alias("other"))
+             .select("digest", "text", "family", "block", F.least("block", "other").alias("i"),
                      F.greatest("block", "other").alias("j")))
 
     def run(batches):
-        task, blocks, total = None, {}, 0
+        task, blocks = None, {}
 
         def done():
             # A pair of blocks leaves links within each block to that block's own task.
@@ -241,20 +266,19 @@ def family_links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str
                 return
             digest, least = connect(parts, percent)
             moved = digest != least
-            yield pa.RecordBatch.from_arrays([pa.array(digest[moved]), pa.array(least[moved]), pa.array(
-                np.full(moved.sum(), total, np.int32))], ["digest", "linked", "blocks"])
+            yield pa.RecordBatch.from_arrays([pa.array(digest[moved]), pa.array(least[moved])], ["digest", "linked"])
 
         for batch in batches:
-            keys = list(zip(*(batch[c].to_pylist() for c in ("family", "i", "j", "block", "blocks", "digest"))))
+            keys = list(zip(*(batch[c].to_pylist() for c in ("family", "i", "j", "block", "digest"))))
             for first, hashes, heads in shingle_sets(batch["text"], words):
                 for k, found in enumerate(digests(hashes, heads)):
-                    *now, block, n, digest = keys[first + k]
+                    *now, block, digest = keys[first + k]
                     if found != digest:
                         continue  # another text under the same id
                     if now != task:
                         if task:
                             yield from done()
-                        task, blocks, total = now, {}, n
+                        task, blocks = now, {}
                     names, sets = blocks.setdefault(block, ([], []))
                     names.append(digest)
                     sets.append(hashes[heads[k]:heads[k + 1]].copy())
@@ -262,7 +286,7 @@ def family_links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str
             yield from done()
 
     return (tasks.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
-            .mapInArrow(run, "digest long, linked long, blocks int"))
+            .mapInArrow(run, "digest long, linked long"))
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
@@ -280,10 +304,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sets = cut(keyed.drop("keys"))
     family = families(keyed, percent)
     classes = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.max("n").alias("n"))
-    links = cut(family_links(docs, classes.join(family, "digest"), id_col, text_col, words, percent))
-    spread = components(links.where("blocks > 1").select(F.col("digest").alias("a"), F.col("linked").alias("b")))
-    linked = links.where("blocks = 1").select("digest", "linked").unionByName(
-        spread.select(F.col("node").alias("digest"), F.col("component").alias("linked")))
+    links = family_links(docs, classes.join(family, "digest"), id_col, text_col, words, percent)
+    linked = components(links.select(F.col("digest").alias("a"), F.col("linked").alias("b"))).select(
+        F.col("node").alias("digest"), F.col("component").alias("linked"))
     named = (classes.select("digest", "id").join(linked, "digest", "left")
              .withColumn("linked", F.coalesce("linked", "digest")))
     names = named.groupBy("linked").agg(F.min("id").alias("component_id"))

@@ -106,6 +106,21 @@ def test_similar_texts(docs, texts, block, monkeypatch):
     assert len(set(group.values())) < len(group) - 5
 
 
+def test_shared_sentences_do_not_merge_families(spark):
+    # Made-up texts: a third of the sentences come from a common stock, and few texts are near copies.
+    rng = random.Random(5)
+    sentence = lambda: " ".join("w%d" % rng.randrange(20000) for _ in range(12))
+    stock = [sentence() for _ in range(60)]
+    texts = [[rng.choice(stock) if rng.random() < 0.33 else sentence() for _ in range(20)] for _ in range(1200)]
+    texts += [own[:-1] + [sentence()] for own in texts[::40]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_texts(docs).collect()}
+    assert found == {i: 40 * (i - 1200) if i >= 1200 else i for i in range(len(texts))}
+    sizes = ngram_join.families(ngram_join.profiles(docs, "doc_id", "text", 5, 80), 80).groupBy("family").count()
+    pairs = sum(r["count"] * (r["count"] - 1) // 2 for r in sizes.collect())
+    assert pairs < len(texts) * (len(texts) - 1) // 2 // 10
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
