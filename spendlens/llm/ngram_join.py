@@ -28,7 +28,7 @@ from spendlens.llm.textops import mix, ngrams, slices, token_hashes
 WORDS = 5
 PERCENT = 80
 #: One in so many of a set's hashes must be shared, on top of the guaranteed one.
-SPARE = 20
+SPARE = 10
 #: Hashes in a block of a family, about 16 MB.
 BLOCK_HASHES = 2_000_000
 LEAF = 64
