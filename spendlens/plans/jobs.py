@@ -26,6 +26,7 @@ from spendlens.operators import suggestions as sg
 from spendlens.operators.quality import check_constraints as _check_constraints
 from spendlens.operators.quality import load_summary as _load_summary
 from spendlens.plans import load as ld
+from spendlens.plans import refresh as rs
 from spendlens.plans.build import Built, Tables, from_folder, scratch_name
 from spendlens.plans.dashboard import run_dashboard, written_rows
 from spendlens.sources import extract as ex
@@ -164,6 +165,16 @@ def load_csv_exports(spark, folder):
                                work_dir(spark, "csv-warehouse"), DEFAULT_ZONE)
 
 
+def refresh_changed_shoppers(spark, folder):
+    """Loads the raw tables, then replaces the shoppers whose CSV exports differ from them."""
+    ss.prepare(spark)
+    root = work_dir(spark, "refreshed-warehouse")
+    rules = tb.category_rules(spark, folder)
+    ld.load_purchase_warehouse(spark, tb.order_history(spark, folder), tb.refund_details(spark, folder), rules, root,
+                               DEFAULT_ZONE)
+    return rs.refresh_changed_shoppers(spark, tb.read_table(spark, folder, tb.EXPORT_FILES), rules, root, DEFAULT_ZONE)
+
+
 # --- all-time reports ---------------------------------------------------------
 
 def order_totals(spark, folder):

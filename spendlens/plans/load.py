@@ -35,17 +35,21 @@ def require_columns(df: DataFrame, names: tuple[str, ...], what: str) -> None:
         raise ValueError("%s export lacks required column(s): %s" % (what, ", ".join(missing)))
 
 
-def _stage_checked(spark: SparkSession, built: Built, root: str) -> tuple[Tables, str]:
-    """Check the numbered tables, then write them into an uncommitted version folder."""
-    tables = built.tables()
+def stage_checked(spark: SparkSession, tables: Tables, root: str) -> str:
+    """Check the numbered tables, then write them into an uncommitted version folder; returns its path."""
     bad = (check_constraints(tables.orders, tables.items, tables.refunds)
            .filter(F.col("violations") > 0).collect())
     if bad:
         raise ConstraintViolation("nothing written; violations: %s" % ", ".join(
             "%s=%d" % (r.rule, r.violations) for r in bad))
-    path = wh.stage_tables({"orders": tables.orders, "items": tables.items, "refunds": tables.refunds}, root,
+    return wh.stage_tables({"orders": tables.orders, "items": tables.items, "refunds": tables.refunds}, root,
                            wh.new_version(spark, root))
-    return tables, path
+
+
+def skipped_refunds(accounts: DataFrame, orphans: DataFrame) -> DataFrame:
+    """``account_id, skipped`` for every one of ``accounts``: its refund rows whose order isn't stored."""
+    tagged = accounts.select("account_id", F.lit(0).alias("n")).unionByName(orphans.select("account_id", F.lit(1).alias("n")))
+    return tagged.groupBy("account_id").agg(F.sum("n").alias("skipped"))
 
 
 def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
@@ -55,9 +59,12 @@ def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
     require_columns(order_history, REQUIRED_ORDER_COLUMNS, "order")
     require_columns(refund_details, REQUIRED_REFUND_COLUMNS, "refund")
     built = build(with_columns(order_history, ORDER_COLUMNS), with_columns(refund_details, REFUND_COLUMNS), rules, zone)
-    tables, path = _stage_checked(spark, built, root)
+    tables = built.tables()
+    path = stage_checked(spark, tables, root)
     summary = load_summary(tables.items, tables.refunds, built.orphans)
     summary.coalesce(1).write.mode("overwrite").parquet("%s/load_summary" % path)
+    accounts = order_history.select("account_id").unionByName(refund_details.select("account_id"))
+    skipped_refunds(accounts, built.orphans).write.parquet("%s/accounts" % path)
     wh.commit(spark, path)
     return spark.read.parquet("%s/load_summary" % path)
 
@@ -77,15 +84,21 @@ def load_csv_exports(spark: SparkSession, files: DataFrame, rules: DataFrame | l
         return _load_lines(spark, files, lines, rules, root, zone)
 
 
-def _load_lines(spark: SparkSession, files: DataFrame, lines: DataFrame, rules: DataFrame | list[Rule], root: str,
-                zone: str) -> DataFrame:
-    problems = cut(ef.export_problems(files, lines))
+def build_sound(lines: DataFrame, problems: DataFrame, rules: DataFrame | list[Rule], zone: str) -> Built:
+    """Cleaned tables from the export lines of all accounts without ``problems``."""
     sound = lines.where("line > 0").join(problems, "account_id", "left_anti")
     # A line's place is its number: equal lines of an export all count.
     orders = sound.where(F.col("name") == ORDER_EXPORT).withColumn("export_row", F.struct("file_id", "line"))
-    built = build(orders.select(*ORDER_COLUMNS),
-                  sound.where(F.col("name") == REFUND_EXPORT).select(*REFUND_COLUMNS), rules, zone)
-    tables, path = _stage_checked(spark, built, root)
+    return build(orders.select(*ORDER_COLUMNS),
+                 sound.where(F.col("name") == REFUND_EXPORT).select(*REFUND_COLUMNS), rules, zone)
+
+
+def _load_lines(spark: SparkSession, files: DataFrame, lines: DataFrame, rules: DataFrame | list[Rule], root: str,
+                zone: str) -> DataFrame:
+    problems = cut(ef.export_problems(files, lines))
+    built = build_sound(lines, problems, rules, zone)
+    tables = built.tables()
+    path = stage_checked(spark, tables, root)
     figures = load_summary(tables.items, tables.refunds, built.orphans, by=("account_id",))
     failed = problems.select("account_id", F.lit(True).alias("failed")).distinct()
     joined = (files.select("account_id").distinct().join(failed, "account_id", "left")
@@ -95,5 +108,6 @@ def _load_lines(spark: SparkSession, files: DataFrame, lines: DataFrame, rules:
         for c, kind in figures.dtypes if c != "account_id"])
     problems.write.parquet("%s/failed_exports" % path)
     summary.write.parquet("%s/load_summary" % path)
+    skipped_refunds(files, built.orphans).write.parquet("%s/accounts" % path)
     wh.commit(spark, path)
     return spark.read.parquet("%s/load_summary" % path)

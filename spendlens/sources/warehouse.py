@@ -5,6 +5,9 @@ it by writing a ``_COMMITTED`` marker last. Readers open the newest committed
 version, so a load that stops part way leaves the previous tables in place and
 a rerun over the same input replaces them with identical ones. ``items`` is
 partitioned by year for date-pruned reads.
+
+A version may also build on the one before it, named in ``_BASE``. It then holds only the
+rows of the accounts listed in ``replaced``; those of all others are read from its base.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from spendlens.sources import fs
 
 TABLES = ("orders", "items", "refunds")
 MARKER = "_COMMITTED"
+BASE = "_BASE"
 
 
 def new_version(spark: SparkSession, root: str) -> str:
@@ -53,13 +57,24 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def read_version(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables of one version, with the rows that it takes from earlier ones."""
+    base = "%s/%s" % (path, BASE)
+    if not fs.exists(spark, base):
+        return {name: spark.read.parquet("%s/%s" % (path, name)).drop("year") for name in TABLES}
+    replaced = spark.read.parquet("%s/replaced" % path)
+    earlier = read_version(spark, "%s/%s" % (path.rsplit("/", 1)[0], fs.read_text(spark, base)))
+    # A table without new rows has no file to take columns from.
+    return {name: df.join(replaced, "account_id", "left_anti").select(df.columns).unionByName(
+        spark.read.schema(df.schema).parquet("%s/%s" % (path, name)).select(df.columns)) for name, df in earlier.items()}
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The newest committed tables, also registered as temp views with the two rollup views."""
     path = latest_version(spark, root)
     if path is None:
         raise FileNotFoundError("no committed warehouse under %s" % root)
-    out = {name: spark.read.parquet("%s/%s" % (path, name)) for name in TABLES}
-    out["items"] = out["items"].drop("year")
+    out = read_version(spark, path)
     for name, df in out.items():
         df.createOrReplaceTempView(name)
     order_totals(out["items"], out["orders"], out["refunds"]).createOrReplaceTempView("v_order_totals")
