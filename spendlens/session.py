@@ -16,6 +16,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -48,10 +49,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete an execution's shuffle files when it ends, unless the session decides otherwise.
+
+    Jobs that store several intermediate results would else hold the files of all of them.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is None:
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, so that a lost executor costs no recomputation."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    free_shuffles(df.sparkSession)
+    # Spark reads the cleanup setting when a DataFrame is made.
+    return df.select("*").checkpoint()
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -62,6 +74,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = "%s/stored-%s" % (shared_folder(spark), uuid.uuid4().hex)
+    free_shuffles(spark)
     df.write.parquet(path)
     fs.remove_own_at_exit(spark, path)
     return spark.read.parquet(path)
