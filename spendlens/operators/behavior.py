@@ -25,6 +25,7 @@ from spendlens.functions import money as m
 from spendlens.functions import times as t
 from spendlens.operators import ranges as rg
 from spendlens.operators import running as rn
+from spendlens.operators import stretches as st
 from spendlens.operators.reports import is_late
 
 MONDAY_FIRST = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -116,12 +117,6 @@ class RangeFacts:
                 .agg(F.sum("amount").alias("refunded"), F.count(F.lit(1)).alias("refund_rows"),
                      F.countDistinct("order_key").alias("refunded_orders")))
 
-    # --- joined to requests -------------------------------------------------
-    @cached_property
-    def active_days(self) -> DataFrame:
-        """Request days with purchases, with the day's summary."""
-        return self.days.join(self.day_facts, ["account_id", "date"])
-
     # --- sums over ranges ----------------------------------------------------
     @cached_property
     def running_days(self) -> DataFrame:
@@ -154,6 +149,11 @@ class RangeFacts:
     def summary(self) -> DataFrame:
         return range_summary(self)
 
+    @cached_property
+    def stretches(self) -> DataFrame:
+        """Per request with purchases: its longest streak and gap and its best day."""
+        return st.range_stretches(self.day_facts, self.resolved, ["request_id"])
+
     @cached_property
     def trend(self) -> DataFrame:
         return monthly_trend(self)
@@ -383,33 +383,18 @@ def shopping_cadence(f: RangeFacts) -> DataFrame:
 
 def longest_streak(f: RangeFacts) -> DataFrame:
     """Per request: the longest run of consecutive purchase days (0 with none)."""
-    w = Window.partitionBy("request_id").orderBy("date")
-    islands = (f.active_days.select("request_id", "date")
-               .withColumn("island", F.date_sub(F.col("date"), F.row_number().over(w).cast("int")))
-               .groupBy("request_id", "island").agg(F.count(F.lit(1)).alias("run")))
-    best = islands.groupBy("request_id").agg(F.max("run").alias("days"))
-    return f.per_request(best, {"days": F.lit(0)}).select(
-        "request_id", F.col("days").cast("int").alias("days"))
+    return f.per_request(f.stretches, {"streak": F.lit(0)}).select("request_id", F.col("streak").alias("days"))
 
 
 def longest_gap(f: RangeFacts) -> DataFrame:
     """Per request: the largest day difference between successive purchase days."""
-    w = Window.partitionBy("request_id").orderBy("date")
-    gaps = (f.active_days.select("request_id", "date")
-            .withColumn("gap", F.datediff(F.col("date"), F.lag("date").over(w)))
-            .groupBy("request_id").agg(F.max("gap").alias("days")))
-    return f.per_request(gaps, {"days": F.lit(0)}).select(
-        "request_id", F.col("days").cast("int").alias("days"))
+    return f.per_request(f.stretches, {"gap": F.lit(0)}).select("request_id", F.col("gap").alias("days"))
 
 
 def busiest_day(f: RangeFacts) -> DataFrame:
     """Per request: the date with the highest spend, earliest on ties (null and 0 if none)."""
-    best = f.active_days.groupBy("request_id").agg(
-        F.max(F.struct(F.col("spend"), (-F.unix_date("date")).alias("neg"), F.col("date")))
-        .alias("b"))
-    j = f.resolved.join(best, "request_id", "left")
-    return j.select("request_id", F.col("b.date").alias("date"),
-                    F.coalesce(F.col("b.spend"), F.lit(0)).cast(m.MONEY).alias("spend"))
+    return f.per_request(f.stretches, {"best_spend": F.lit(0)}).select(
+        "request_id", F.col("best_day").alias("date"), F.col("best_spend").cast(m.MONEY).alias("spend"))
 
 
 def biggest_month(f: RangeFacts) -> DataFrame:
