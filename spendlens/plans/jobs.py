@@ -306,8 +306,7 @@ def dictionary_codes(spark, folder):
 def export_dashboard_extract(spark, folder):
     """Write every shopper's extract to a new shared folder and return the coded items."""
     s = _stored(spark, folder)
-    ex.write_extract(s.items, s.refunds, work_dir(spark, scratch_name("extract")))
-    return ex.coded_items(s.items)
+    return ex.write_extract(s.items, s.refunds, work_dir(spark, scratch_name("extract")))
 
 
 # --- date ranges --------------------------------------------------------------

@@ -11,10 +11,12 @@ import golden
 from conftest import data_dir
 from spendlens.functions import money as m
 from spendlens.functions.taxonomy import collect_rules
+from spendlens.operators import numbering
 from spendlens.operators.numbering import number_rows
 from spendlens.operators.reports import REPORTS
 from spendlens.plans import jobs, load
 from spendlens.plans.build import build
+from spendlens.session import stored
 from spendlens.sources import extract, tables, warehouse
 
 
@@ -110,6 +112,27 @@ def test_extract_is_written(spark, root, rules):
     assert {r.field for r in sets["dictionaries"].collect()} == {"category", "payment", "reason"}
 
 
+def test_codes_of_a_shopper_with_very_many_reasons_span_tasks(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(numbering, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    reason = F.when(F.col("id") % 50 == 0, "few").otherwise(F.concat(F.lit("r"), F.col("id") % 4000))
+    refunds = spark.range(12_000).select(F.when(reason == "few", F.col("id") % 3).otherwise(9).alias("account_id"),
+                                         reason.alias("reason"), (F.col("id") * 7 % 12_000).alias("refund_id")).repartition(5)
+    seen: dict[int, dict[str, int]] = {}
+    for r in sorted(refunds.collect(), key=lambda r: r.refund_id):
+        codes = seen.setdefault(r.account_id, {})
+        codes.setdefault(r.reason, len(codes))
+    # Spark would merge partitions as small as these.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = extract.reason_codes(refunds)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r.account_id, r.value, r.code) for r in found.collect()} == {
+        (account, reason, code) for account, codes in seen.items() for reason, code in codes.items()}
+    assert kept[0].where("account_id = 9").select(F.shiftright("__at", numbering.PLACE_BITS)).distinct().count() > 1
+
+
 def test_dashboard_writes_every_result_set(spark):
     rows = jobs.range_dashboard(spark, os.path.join(data_dir(), "sf0.001")).collect()
     insights = {r.request_id: json.loads(r.row) for r in rows if r.metric == "behavior_insights"}
