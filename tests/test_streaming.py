@@ -74,3 +74,15 @@ def test_restart_after_a_stop_while_the_first_batch_writes(spark, table, monkeyp
     items_load.start(spark, run + "/src/*", raw.schema, rules, run + "/out", run + "/ckpt").awaitTermination()
     want = build(spark.read.parquet(run + "/src/part1"), tables.refund_details(spark, base), rules).items
     assert spark_rows(items_load.stored_items(spark, run + "/out").drop(*OPEN)) == spark_rows(want.drop(*OPEN))
+
+
+@pytest.mark.parametrize("size, batches", [(items_load.BATCH_SIZE, 1), (1, 4)])
+def test_small_files_share_a_batch(spark, size, batches):
+    base = os.path.join(data_dir(), "odd")
+    raw = tables.order_history(spark, base).limit(200)
+    run = tempfile.mkdtemp(prefix="spendlens-stream-")
+    raw.repartition(4).write.parquet(run + "/src")
+    items_load.start(spark, run + "/src/*", raw.schema, [], run + "/out", run + "/ckpt", batch_size=size).awaitTermination()
+    assert len(os.listdir(run + "/out/marks")) == batches
+    want = build(spark.read.parquet(run + "/src"), tables.refund_details(spark, base), []).items
+    assert spark_rows(items_load.stored_items(spark, run + "/out").drop(*OPEN)) == spark_rows(want.drop(*OPEN))
