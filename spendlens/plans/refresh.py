@@ -86,7 +86,7 @@ def _refresh(spark: SparkSession, files: DataFrame, lines: DataFrame, rules: Dat
     changed.write.parquet("%s/replaced" % path)
     problems.write.parquet("%s/failed_exports" % path)
     earlier = spark.read.parquet("%s/accounts" % base)
-    skipped = skipped_refunds(ready, built.orphans)
+    skipped = skipped_refunds(ready, built.kept_orphans)
     (earlier.join(ready, "account_id", "left_anti").unionByName(skipped)
      .unionByName(failed.join(earlier, "account_id", "left_anti").withColumn("skipped", F.lit(0).cast("long")))
      .write.parquet("%s/accounts" % path))
