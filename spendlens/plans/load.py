@@ -61,10 +61,10 @@ def load_purchase_warehouse(spark: SparkSession, order_history: DataFrame,
     built = build(with_columns(order_history, ORDER_COLUMNS), with_columns(refund_details, REFUND_COLUMNS), rules, zone)
     tables = built.tables()
     path = stage_checked(spark, tables, root)
-    summary = load_summary(tables.items, tables.refunds, built.orphans)
+    summary = load_summary(tables.items, tables.refunds, built.kept_orphans)
     summary.coalesce(1).write.mode("overwrite").parquet("%s/load_summary" % path)
     accounts = order_history.select("account_id").unionByName(refund_details.select("account_id"))
-    skipped_refunds(accounts, built.orphans).write.parquet("%s/accounts" % path)
+    skipped_refunds(accounts, built.kept_orphans).write.parquet("%s/accounts" % path)
     wh.commit(spark, path)
     return spark.read.parquet("%s/load_summary" % path)
 
@@ -99,7 +99,7 @@ def _load_lines(spark: SparkSession, files: DataFrame, lines: DataFrame, rules:
     built = build_sound(lines, problems, rules, zone)
     tables = built.tables()
     path = stage_checked(spark, tables, root)
-    figures = load_summary(tables.items, tables.refunds, built.orphans, by=("account_id",))
+    figures = load_summary(tables.items, tables.refunds, built.kept_orphans, by=("account_id",))
     failed = problems.select("account_id", F.lit(True).alias("failed")).distinct()
     joined = (files.select("account_id").distinct().join(failed, "account_id", "left")
               .join(figures, "account_id", "left").withColumn("failed", F.coalesce("failed", F.lit(False))))
@@ -108,6 +108,6 @@ def _load_lines(spark: SparkSession, files: DataFrame, lines: DataFrame, rules:
         for c, kind in figures.dtypes if c != "account_id"])
     problems.write.parquet("%s/failed_exports" % path)
     summary.write.parquet("%s/load_summary" % path)
-    skipped_refunds(files, built.orphans).write.parquet("%s/accounts" % path)
+    skipped_refunds(files, built.kept_orphans).write.parquet("%s/accounts" % path)
     wh.commit(spark, path)
     return spark.read.parquet("%s/load_summary" % path)
