@@ -4,11 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
+from spendlens.operators import numbering
 from spendlens.operators import ranges as rg
 from spendlens.operators import refunds as rf
 from spendlens.plans import jobs
+from spendlens.session import stored
 
 
 def test_items_in_range_numbers_no_refunds(spark, monkeypatch):
@@ -16,6 +19,20 @@ def test_items_in_range_numbers_no_refunds(spark, monkeypatch):
     assert jobs.items_in_range(spark, os.path.join(data_dir(), "sf0.001")).count()
 
 
+def test_copies_meet_in_the_shuffle_that_numbers_them(spark, monkeypatch):
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(numbering, "stored", keep)
+    df = spark.range(900).select((F.col("id") % 300 * 7).alias("x"), F.lit("a").alias("y")).repartition(5)
+    rows = sorted(map(tuple, numbering.number_rows(df, ["x"], "n", once=True).collect()))
+    assert rows == [(7 * k, "a", k + 1) for k in range(300)]
+    assert plans[0].count("rangepartitioning") == 1 and "hashpartitioning" not in plans[0]
+
+
 def test_a_range_costs_a_row_per_month(spark):
     day = dt.date
     resolved = spark.createDataFrame([(1, 5, day(2021, 1, 31), day(2021, 3, 1)), (2, 5, day(2021, 2, 10), day(2021, 2, 10)),
