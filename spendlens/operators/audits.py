@@ -45,7 +45,8 @@ def refund_maturity(items: DataFrame, orders: DataFrame, refunds: DataFrame) ->
     dated = orders.select("order_key", "order_date")
     spent = (items.groupBy("order_key").agg(F.sum("total").alias("total")).join(dated, "order_key")
              .groupBy(cohort).agg(F.sum("total").cast(SUM).alias("spend")))
-    refunded = refunds.join(dated, "order_key").groupBy(cohort, age).agg(F.sum("amount").alias("amount"))
+    refunded = (refunds.select("order_key", "refund_date", "amount").join(dated, "order_key").groupBy(cohort, age)
+                .agg(F.sum("amount").alias("amount")))
     ages = (refunded.unionByName(spent.select("cohort", F.lit(0).alias("age"), F.lit(0).cast(m.MONEY).alias("amount")))
             .groupBy("cohort", "age").agg(F.sum("amount").alias("amount")))
     # One row per month and age.
