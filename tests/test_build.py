@@ -11,6 +11,7 @@ from spendlens.operators import numbering
 from spendlens.operators import ranges as rg
 from spendlens.operators import refunds as rf
 from spendlens.plans import jobs
+from spendlens.plans.build import from_folder
 from spendlens.session import stored
 
 
@@ -33,6 +34,13 @@ def test_copies_meet_in_the_shuffle_that_numbers_them(spark, monkeypatch):
     assert plans[0].count("rangepartitioning") == 1 and "hashpartitioning" not in plans[0]
 
 
+def test_stored_lines_hold_no_raw_order_id(spark):
+    built = from_folder(spark, os.path.join(data_dir(), "sf0.001"))
+    raw = {bytes(r.order_id, "utf-8") for r in built.lines.select("order_id").distinct().collect()}
+    kept = {bytes(r.order_id) for r in built.kept.lines.select("order_id").distinct().collect()}
+    assert len(kept) == len(raw) and not kept & raw
+
+
 def test_a_range_costs_a_row_per_month(spark):
     day = dt.date
     resolved = spark.createDataFrame([(1, 5, day(2021, 1, 31), day(2021, 3, 1)), (2, 5, day(2021, 2, 10), day(2021, 2, 10)),
