@@ -112,6 +112,28 @@ def test_extract_is_written(spark, root, rules):
     assert {r.field for r in sets["dictionaries"].collect()} == {"category", "payment", "reason"}
 
 
+def test_a_shoppers_extract_is_one_ordered_file(spark, root, rules, monkeypatch):
+    built = build(golden.order_history(spark), golden.refund_details(spark), rules).tables()
+    coded = extract.write_extract(built.items, built.refunds, root).collect()
+    accounts = {r.account_id for r in coded}
+    folders = {d: [f for f in os.listdir(os.path.join(root, "shoppers", d)) if f.endswith(".json")]
+               for d in os.listdir(root + "/shoppers") if d.startswith("account_id=")}
+    assert folders.keys() == {"account_id=%d" % a for a in accounts} and {len(f) for f in folders.values()} == {1}
+    for folder, (name,) in folders.items():
+        lines = [json.loads(x) for x in open(os.path.join(root, "shoppers", folder, name))]
+        sets = [x.pop("set") for x in lines]
+        assert sets == sorted(sets, key=["meta", "dictionaries", "items", "refunds"].index)
+        mine = [r for r in coded if "account_id=%d" % r.account_id == folder]
+        assert [(x["order_key"], x["date"], x["category_code"]) for x, s in zip(lines, sets) if s == "items"] == [
+            (r.order_key, str(r.date), r.category_code) for r in mine]
+        assert {"refund_id", "item_id"}.isdisjoint(k for x in lines for k in x)
+    monkeypatch.setattr(extract, "FILE_ITEMS", 0)
+    extract.write_extract(built.items, built.refunds, root + "/split")
+    assert len([f for _, _, files in os.walk(root + "/split/shoppers") for f in files if f.endswith(".json")]) > len(accounts)
+    lines = [spark.read.json(path).groupBy("set").count().collect() for path in (root + "/shoppers", root + "/split/shoppers")]
+    assert sorted(lines[0]) == sorted(lines[1])
+
+
 def test_codes_of_a_shopper_with_very_many_reasons_span_tasks(spark, monkeypatch):
     kept = []
     monkeypatch.setattr(numbering, "stored", lambda df: kept.append(stored(df)) or kept[-1])
