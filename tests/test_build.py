@@ -10,7 +10,7 @@ from conftest import data_dir
 from spendlens.operators import numbering
 from spendlens.operators import ranges as rg
 from spendlens.operators import refunds as rf
-from spendlens.plans import jobs
+from spendlens.plans import dashboard, jobs
 from spendlens.plans.build import from_folder
 from spendlens.session import stored
 
@@ -34,6 +34,23 @@ def test_copies_meet_in_the_shuffle_that_numbers_them(spark, monkeypatch):
     assert plans[0].count("rangepartitioning") == 1 and "hashpartitioning" not in plans[0]
 
 
+def test_texts_are_cleaned_after_the_lines_are_in_ranges(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(numbering, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df))
+    from_folder(spark, os.path.join(data_dir(), "sf0.001")).kept
+    after, before = plans[0].split("RepartitionByExpression")
+    assert "from_utc_timestamp" in after and "from_utc_timestamp" not in before
+
+
+def test_dashboard_returns_the_rows_in_range_that_it_writes(spark, tmp_path):
+    folder = os.path.join(data_dir(), "sf0.001")
+    rows = dashboard.dashboard_rows(spark, jobs._facts(spark, folder, from_folder(spark, folder).tables()), str(tmp_path))
+    for name in ("items_in_range", "refunds_in_range"):
+        written = dashboard.written_rows(spark, str(tmp_path), [name])
+        found = rows.where(rows.metric == name)
+        assert written.count() > 0 and sorted(found.collect()) == sorted(written.collect())
+
+
 def test_stored_lines_hold_no_raw_order_id(spark):
     built = from_folder(spark, os.path.join(data_dir(), "sf0.001"))
     raw = {bytes(r.order_id, "utf-8") for r in built.lines.select("order_id").distinct().collect()}
