@@ -34,6 +34,15 @@ def test_copies_meet_in_the_shuffle_that_numbers_them(spark, monkeypatch):
     assert plans[0].count("rangepartitioning") == 1 and "hashpartitioning" not in plans[0]
 
 
+def test_numbering_does_not_shuffle_stored_rows(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = numbering.number_rows(spark.range(50), ["id"], "n")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_texts_are_cleaned_after_the_lines_are_in_ranges(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(numbering, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stored(df))
