@@ -2,16 +2,18 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+import golden
 from conftest import data_dir
 from spendlens.operators import numbering
 from spendlens.operators import ranges as rg
 from spendlens.operators import refunds as rf
 from spendlens.plans import dashboard, jobs
-from spendlens.plans.build import from_folder
+from spendlens.plans.build import build, from_folder
 from spendlens.session import stored
 
 
@@ -67,6 +69,17 @@ def test_stored_lines_hold_no_raw_order_id(spark):
     assert len(kept) == len(raw) and not kept & raw
 
 
+def test_order_totals_stores_no_second_copy_of_the_lines(spark, monkeypatch):
+    built = build(golden.order_history(spark), golden.refund_details(spark), [])
+    monkeypatch.setattr(jobs, "_built", lambda *args: built)
+    found = jobs.order_totals(spark, "")
+    assert sorted((r.order_key, r.order_total, r.n_items, r.refunded) for r in found.collect()) == [
+        (0, Decimal("40.00"), 2, Decimal("20.00")), (1, Decimal("100.00"), 1, Decimal("100.00")),
+        (2, Decimal("250.00"), 2, Decimal("0.00"))]
+    read = [set(spark.read.parquet(f).columns) for f in found.inputFiles()]
+    assert read and not any({"order_key", "total"} <= columns for columns in read)
+
+
 def test_a_range_costs_a_row_per_month(spark):
     day = dt.date
     resolved = spark.createDataFrame([(1, 5, day(2021, 1, 31), day(2021, 3, 1)), (2, 5, day(2021, 2, 10), day(2021, 2, 10)),
